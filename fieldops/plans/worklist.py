@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,22 +82,39 @@ def label_rows(
     return df.select(*WORKLIST_COLUMNS, *carry)
 
 
-def _semi(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    k = checked_broadcast(keys.select(F.col(keys.columns[0]).alias("_key")).where(
-        F.col("_key").isNotNull()).distinct(), KEY_BROADCAST_ROW_LIMIT)
-    return df.join(k, df[column] == k["_key"], "left_semi")
+def day_keys(df: DataFrame, column: str) -> DataFrame:
+    """Distinct non-NULL values of ``column`` as a small key set ``_key``, sized at run time.
+
+    The key set is computed once and kept in executor memory (recomputed from its lineage if
+    an executor is lost).  Its row count is checked once: within the limit it is marked for
+    broadcast, beyond it the semi joins that use it shuffle instead.
+    """
+    keys = df.select(F.col(column).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    return checked_broadcast(keys.persist(StorageLevel.MEMORY_AND_DISK), KEY_BROADCAST_ROW_LIMIT)
+
+
+def semi_join_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the ``keys`` of ``day_keys``."""
+    return df.join(keys, df[column] == keys["_key"], "left_semi")
 
 
 def prune_dimensions(sources: Sources) -> Sources:
-    """Dimension rows reachable from ``sources.service_orders`` (a day's orders); same results."""
-    tickets = _semi(sources.tickets, "numero_protocolo", sources.service_orders.select("numero_protocolo"))
-    contracts = tickets.select("id_cliente_contrato")
+    """Dimension rows reachable from ``sources.service_orders`` (a day's orders); same results.
+
+    The day's ticket numbers and contract ids are materialised once as small key sets; each
+    dimension is then scanned once and filtered by a broadcast semi join, so no dimension
+    table is shuffled for a single day.
+    """
+    tickets = semi_join_keys(
+        sources.tickets, "numero_protocolo", day_keys(sources.service_orders, "numero_protocolo")
+    )
+    contracts = day_keys(tickets, "id_cliente_contrato")
     return replace(
         sources,
         tickets=tickets,
-        subscriber_plans=_semi(sources.subscriber_plans, "id_planos_usuarios", contracts),
-        prospect_plans=_semi(sources.prospect_plans, "id_prospeccao_plano", contracts),
-        prospect_accounts=_semi(sources.prospect_accounts, "id_prospeccao_plano", contracts),
+        subscriber_plans=semi_join_keys(sources.subscriber_plans, "id_planos_usuarios", contracts),
+        prospect_plans=semi_join_keys(sources.prospect_plans, "id_prospeccao_plano", contracts),
+        prospect_accounts=semi_join_keys(sources.prospect_accounts, "id_prospeccao_plano", contracts),
     )
 
 
@@ -118,7 +136,7 @@ def repair_rows(
     dims = prune_dimensions(full) if prune else full
     resolved = require_login(resolved_rows(dims, suffix, carry))
     if prune:
-        plans = _semi(sources.subscriber_plans, "login", resolved.select("final_login"))
+        plans = semi_join_keys(sources.subscriber_plans, "login", day_keys(resolved, "final_login"))
         golden = plan_golden_record(plans)
     else:
         golden = plan_golden_record(sources.subscriber_plans)
