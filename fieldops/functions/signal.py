@@ -14,12 +14,17 @@ helper; the lookup itself is a join (see ``fieldops.plans.signals``).
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the UDF, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NOT_AVAILABLE = "N/A"
 SIGNAL_FIELDS = ("onu_rx", "olt_rx")
 REPLY_SCHEMA = T.StructType(

@@ -23,16 +23,32 @@ ORDER_COLUMNS = (
 )
 
 
+def ticket_rows(tickets: DataFrame) -> DataFrame:
+    """Ticket rows keyed by ticket number, with the columns both ticket joins need.
+
+    Both joins use this same projection, so a plan that joins tickets twice shares one exchange.
+    """
+    return tickets.select(
+        F.col("numero_protocolo").alias("_ticket"),
+        F.col("id_cliente_contrato").alias("_ticket_contract"),
+        F.col("adminversion").alias("_ticket_version"),
+        F.col("primeiro_procedimento").alias("_ticket_cause"),
+    )
+
+
 def join_ticket(orders: DataFrame, tickets: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each order paired with every ticket row of its ticket number; unmatched orders vanish.
 
     ``carry`` names extra order columns to keep beside the output (used by the change stream).
     """
-    t = tickets.select(
-        F.col("numero_protocolo").alias("_ticket"), "id_cliente_contrato", "adminversion"
+    t = ticket_rows(tickets)
+    pairs = orders.join(t, F.col("numero_protocolo") == F.col("_ticket"), "inner")
+    return pairs.select(
+        *ORDER_COLUMNS,
+        F.col("_ticket_contract").alias("id_cliente_contrato"),
+        F.col("_ticket_version").alias("adminversion"),
+        *carry,
     )
-    pairs = orders.join(t, orders["numero_protocolo"] == t["_ticket"], "inner")
-    return pairs.select(*ORDER_COLUMNS, "id_cliente_contrato", "adminversion", *carry)
 
 
 def _branch_layout(df: DataFrame, carry: tuple[str, ...]) -> DataFrame:
@@ -47,19 +63,27 @@ def _branch_layout(df: DataFrame, carry: tuple[str, ...]) -> DataFrame:
 
 
 def current_plan_rows(plans: DataFrame) -> DataFrame:
-    """Current plan rows keyed by contract id, with the columns both plan joins need."""
+    """Current plan rows keyed by contract id, with the columns both plan joins need.
+
+    Both joins use this same projection, so a plan that joins them twice shares one exchange.
+    """
     return plan_versions(plans, 1).select(
-        F.col("id_planos_usuarios").alias("_plan_id"), "id_adm", "id_cto", "cto_latitude",
-        "cto_longitude", "login",
+        *[F.col(c).alias(f"_plan_{c}") for c in (
+            "id_planos_usuarios", "id_adm", "id_cto", "cto_latitude", "cto_longitude", "login"
+        )]
     )
 
 
 def join_current_plan(pairs: DataFrame, plans: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Subscriber branch: version-3 pairs with login and location of the contract's current rows."""
     v3 = route_by_version(pairs, SUBSCRIBER_SYSTEM)
-    cur = current_plan_rows(plans).drop("id_adm")
-    joined = v3.join(cur, v3["id_cliente_contrato"] == cur["_plan_id"], "left")
-    return _branch_layout(joined, carry)
+    cur = current_plan_rows(plans)
+    joined = v3.join(cur, F.col("id_cliente_contrato") == F.col("_plan_id_planos_usuarios"), "left")
+    located = joined.select(
+        *v3.columns,
+        *[F.col(f"_plan_{c}").alias(c) for c in ("id_cto", "cto_latitude", "cto_longitude", "login")],
+    )
+    return _branch_layout(located, carry)
 
 
 def join_prospect_plan(pairs: DataFrame, prospects: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -105,12 +129,11 @@ def resolve_login(
 
 def join_secondary_login(resolved: DataFrame, plans: DataFrame, suffix: str) -> DataFrame:
     """Add ``final_login_2`` from the current plan rows of the contract id, whatever the version."""
-    cur = current_plan_rows(plans).select(
-        F.col("_plan_id").alias("_secondary_id"),
-        synthesize_login("id_adm", suffix).alias("final_login_2"),
+    cur = current_plan_rows(plans)
+    joined = resolved.join(cur, F.col("id_cliente_contrato") == F.col("_plan_id_planos_usuarios"), "left")
+    return joined.select(
+        *resolved.columns, synthesize_login("_plan_id_adm", suffix).alias("final_login_2")
     )
-    joined = resolved.join(cur, resolved["id_cliente_contrato"] == cur["_secondary_id"], "left")
-    return joined.drop("_secondary_id")
 
 
 def join_network(resolved: DataFrame, golden: DataFrame) -> DataFrame:
@@ -126,12 +149,9 @@ def join_network(resolved: DataFrame, golden: DataFrame) -> DataFrame:
 
 def join_cause(resolved: DataFrame, tickets: DataFrame) -> DataFrame:
     """Attach ``causa`` from every ticket row of the row's ticket number (no version filter)."""
-    t = tickets.select(
-        F.col("numero_protocolo").alias("_cause_ticket"),
-        F.col("primeiro_procedimento").alias("causa"),
-    )
-    joined = resolved.join(t, resolved["numero_protocolo"] == t["_cause_ticket"], "left")
-    return joined.drop("_cause_ticket")
+    t = ticket_rows(tickets)
+    joined = resolved.join(t, F.col("numero_protocolo") == F.col("_ticket"), "left")
+    return joined.select(*resolved.columns, F.col("_ticket_cause").alias("causa"))
 
 
 def fill_from(df: DataFrame) -> DataFrame:
