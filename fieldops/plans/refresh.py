@@ -5,8 +5,10 @@ codes, one whole row per order, default annotations) and merges them into the st
 new orders are inserted, the source columns of known orders are overwritten, a set annotation
 is kept and nothing is deleted.  Only the refreshed days are rewritten.
 
-A NULL order number or a code that is not integer text fails the write job before any day is
-replaced.
+The incoming rows are validated and materialised (checkpointed to the session's shared
+checkpoint folder) before the store is touched: a NULL order number or a code that is not
+integer text fails the refresh before anything is written, and the merge and write that follow
+start from the materialised rows instead of recomputing the worklist.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from fieldops.functions.codes import int_code_text
 from fieldops.operators.merge import default_annotations, latest_by, upsert_preserving
 from fieldops.plans.worklist import repair_worklist, worklist_by_day
 from fieldops.schemas import STORED_WORKLIST_SCHEMA
+from fieldops.session import checkpoint_root
 from fieldops.sources.store import SnapshotStore
 from fieldops.sources.warehouse import Sources
 
@@ -55,6 +58,12 @@ def stored_rows(worklist: DataFrame, day: str = "data_abertura_os", order: tuple
     return default_annotations(one).select(*STORED_COLUMNS, *[c for c in order if c not in STORED_COLUMNS])
 
 
+def validated(incoming: DataFrame) -> DataFrame:
+    """``incoming`` computed once and checkpointed; raises here if any row is invalid."""
+    checkpoint_root(incoming.sparkSession)
+    return incoming.checkpoint(eager=True)
+
+
 def merge_days(store: SnapshotStore, incoming: DataFrame, days: DataFrame) -> DataFrame:
     """Stored rows of ``days`` merged with ``incoming`` (one row per day and order)."""
     current = store.worklist().join(days, "snapshot_date", "left_semi")
@@ -63,8 +72,8 @@ def merge_days(store: SnapshotStore, incoming: DataFrame, days: DataFrame) -> Da
 
 def refresh_day(sources: Sources, store: SnapshotStore, run_date: dt.date, suffix: str) -> None:
     """Open ``run_date``, build its worklist and merge it into that day's snapshot."""
+    incoming = validated(stored_rows(repair_worklist(sources, run_date, suffix)))
     store.open_days([run_date])
-    incoming = stored_rows(repair_worklist(sources, run_date, suffix))
     day = store.spark.createDataFrame([(run_date,)], "snapshot_date date")
     store.write_days(merge_days(store, incoming, day))
 
@@ -78,7 +87,7 @@ def refresh_all_days(
     of that day alone, and the span is built as one plan rather than one job per day.  Days
     with no qualifying order are opened and stay empty.
     """
+    incoming = validated(stored_rows(worklist_by_day(sources, first, last, suffix).drop("run_date")))
     store.open_span(first, last)
-    incoming = stored_rows(worklist_by_day(sources, first, last, suffix).drop("run_date"))
     days = store.opened_days().where(F.col("snapshot_date").between(F.lit(first), F.lit(last)))
     store.write_days(merge_days(store, incoming, days))

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldops.functions.temporal import opened_date, utc_date
 from fieldops.operators.branches import ORDER_COLUMNS
 from fieldops.operators.merge import latest_by
-from fieldops.plans.refresh import merge_days, stored_rows
+from fieldops.plans.refresh import merge_days, stored_rows, validated
 from fieldops.plans.worklist import repair_rows
 from fieldops.schemas import SOURCE_SCHEMAS
 from fieldops.sources.store import SnapshotStore
@@ -36,7 +36,7 @@ def merge_changes(changes: DataFrame, sources: Sources, store: SnapshotStore, su
     )
     orders = batch.where(opened_date("data_abertura_os") == F.col("_day"))
     rows = repair_rows(sources.with_orders(orders), suffix, prune=True, carry=("change_id", "_day"))
-    incoming = stored_rows(rows.drop("_day"), order=("change_id",))
+    incoming = validated(stored_rows(rows.drop("_day"), order=("change_id",)))
     days = incoming.select("snapshot_date").distinct()
     marks = store.table("change_marks").join(days, "snapshot_date", "left_semi")
     prior = marks.select("snapshot_date", "so", F.col("change_id").alias("_mark"))
@@ -44,7 +44,6 @@ def merge_changes(changes: DataFrame, sources: Sources, store: SnapshotStore, su
         incoming.join(prior, ["snapshot_date", "so"], "left")
         .where(F.col("_mark").isNull() | (F.col("change_id") > F.col("_mark")))
         .drop("_mark")
-        .checkpoint(eager=True)
     )
     newer_days = newer.select("snapshot_date").distinct()
     store.open_days(newer_days)
