@@ -52,9 +52,20 @@ from fieldops.sources.warehouse import Sources
 KEY_BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def resolved_rows(sources: Sources, suffix: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Base rows of both customer systems with their final login (no row filter)."""
+def resolved_rows(
+    sources: Sources, suffix: str, carry: tuple[str, ...] = (), with_cause: bool = False
+) -> DataFrame:
+    """Base rows of both customer systems with their final login (no row filter).
+
+    With ``with_cause`` the ticket's cause is attached right after the ticket join, while the
+    rows are still partitioned by ticket number: the later joins are left joins on other keys,
+    so the rows are the same as attaching it last, and one shuffle of the worklist rows is
+    saved.
+    """
     pairs = join_ticket(sources.service_orders, sources.tickets, carry)
+    if with_cause:
+        pairs = join_cause(pairs, sources.tickets)
+        carry = (*carry, "causa")
     base = union_systems(
         join_current_plan(pairs, sources.subscriber_plans, carry),
         join_prospect_plan(pairs, sources.prospect_plans, carry),
@@ -75,7 +86,8 @@ def label_rows(
         golden = plan_golden_record(sources.subscriber_plans)
     df = join_secondary_login(resolved, sources.subscriber_plans, suffix)
     df = join_network(df, golden)
-    df = join_cause(df, sources.tickets)
+    if "causa" not in resolved.columns:
+        df = join_cause(df, sources.tickets)
     df = mask_by_version(fill_from(df))
     df = map_region(df, sources.city_regions)
     df = classify_service(df, sources.service_categories)
@@ -134,7 +146,7 @@ def repair_rows(
     orders = repair_filters(sources.service_orders)
     full = sources.with_orders(orders)
     dims = prune_dimensions(full) if prune else full
-    resolved = require_login(resolved_rows(dims, suffix, carry))
+    resolved = require_login(resolved_rows(dims, suffix, carry, with_cause=True))
     if prune:
         plans = semi_join_keys(sources.subscriber_plans, "login", day_keys(resolved, "final_login"))
         golden = plan_golden_record(plans)
@@ -151,7 +163,7 @@ def repair_worklist(sources: Sources, run_date: dt.date, suffix: str, prune: boo
 
 def worklist_columns(sources: Sources, suffix: str) -> DataFrame:
     """Every resolved row of every order in the worklist layout, before any row filter."""
-    return label_rows(resolved_rows(sources, suffix), sources, suffix)
+    return label_rows(resolved_rows(sources, suffix, with_cause=True), sources, suffix)
 
 
 def worklist_by_day(sources: Sources, first: dt.date, last: dt.date, suffix: str) -> DataFrame:
