@@ -23,7 +23,7 @@ from fieldops.functions.temporal import opened_time as opened_time_expr
 from fieldops.operators import branches, filters, lookups, ranking
 from fieldops.operators.merge import default_annotations as default_annotations_op
 from fieldops.plans import annotations as notes
-from fieldops.plans import changes, export, quality, refresh, signals, worklist
+from fieldops.plans import changes, export, quality, refresh, reports, signals, worklist
 from fieldops.session import scratch_path
 from fieldops.sources.store import SnapshotStore
 from fieldops.sources.warehouse import Sources, load_sources, read_table
@@ -330,6 +330,11 @@ def apply_annotations(spark: SparkSession, source_dir: str, run_date: dt.date =
     return store.read_day(run_date)
 
 
+def review_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill the span, apply every edit, and report review progress per day and region."""
+    return reports.review_progress(annotate(spark, source_dir))
+
+
 def append_comments(spark: SparkSession, source_dir: str) -> DataFrame:
     return notes.append_comments(read_table(spark, source_dir, "annotations"))
 

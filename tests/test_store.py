@@ -142,3 +142,20 @@ def test_comment_history_orders_same_second_by_id(spark):
     ids = [r.id for r in notes.newest_first(log).orderBy("position").collect()]
     assert ids == [8, 7, 9, 6, 5]
     assert log.where(F.col("id") == 9).first().data_comentario == same.replace(tzinfo=None)
+
+
+def test_review_progress_counts_match_rows(spark, store):
+    from fieldops.plans.reports import review_progress
+
+    refresh_day(world(spark, [order("A"), order("B"), order("C")]), store, RUN, SUFFIX)
+    notes.annotate(store, table(spark, "annotations", [
+        edit(1, "A", "ok", True), edit(2, "B", "  ", True), edit(3, "C", None, False),
+    ]))
+    rows = store.worklist().collect()
+    report = review_progress(store.worklist()).collect()
+    assert len(report) == 1
+    r = report[0]
+    assert (r.snapshot_date, r.Regional) == (RUN, None)
+    assert r.orders == len(rows) == 3
+    assert r.reviewed == sum(1 for x in rows if x.analisado) == 2
+    assert r.commented == 1
