@@ -55,9 +55,9 @@ def winning_edits(edits: DataFrame) -> DataFrame:
 def log_edits(store: SnapshotStore, edits: DataFrame) -> None:
     """Open the edits' days and append the edits not yet in their days' comment log."""
     log = append_comments(edits)
-    days = log.select("snapshot_date").distinct()
+    days = store.days_in(log)
     store.open_days(days)
-    logged = store.comment_log().join(days, "snapshot_date", "left_semi").select("snapshot_date", "id")
+    logged = store.table_days("comment_log", days).select("snapshot_date", "id")
     store.append_comments(log.join(logged, ["snapshot_date", "id"], "left_anti"))
 
 
@@ -65,8 +65,7 @@ def annotate(store: SnapshotStore, edits: DataFrame) -> None:
     """Log every edit, then set the annotation of edited orders in the snapshot of the edit's day."""
     log_edits(store, edits)
     winners = winning_edits(edits)
-    days = winners.select("snapshot_date").distinct()
-    current = store.worklist().join(days, "snapshot_date", "left_semi")
+    current = store.table_days("worklist", store.days_in(winners))
     store.write_days(apply_annotations(current, winners))
 
 

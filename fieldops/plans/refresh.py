@@ -64,9 +64,9 @@ def validated(incoming: DataFrame) -> DataFrame:
     return incoming.checkpoint(eager=True)
 
 
-def merge_days(store: SnapshotStore, incoming: DataFrame, days: DataFrame) -> DataFrame:
+def merge_days(store: SnapshotStore, incoming: DataFrame, days: list[dt.date]) -> DataFrame:
     """Stored rows of ``days`` merged with ``incoming`` (one row per day and order)."""
-    current = store.worklist().join(days, "snapshot_date", "left_semi")
+    current = store.table_days("worklist", days)
     return upsert_preserving(current, incoming.select(*STORED_COLUMNS))
 
 
@@ -74,8 +74,7 @@ def refresh_day(sources: Sources, store: SnapshotStore, run_date: dt.date, suffi
     """Open ``run_date``, build its worklist and merge it into that day's snapshot."""
     incoming = validated(stored_rows(repair_worklist(sources, run_date, suffix)))
     store.open_days([run_date])
-    day = store.spark.createDataFrame([(run_date,)], "snapshot_date date")
-    store.write_days(merge_days(store, incoming, day))
+    store.write_days(merge_days(store, incoming, [run_date]))
 
 
 def refresh_all_days(
@@ -89,5 +88,5 @@ def refresh_all_days(
     """
     incoming = validated(stored_rows(worklist_by_day(sources, first, last, suffix).drop("run_date")))
     store.open_span(first, last)
-    days = store.opened_days().where(F.col("snapshot_date").between(F.lit(first), F.lit(last)))
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     store.write_days(merge_days(store, incoming, days))

@@ -69,6 +69,14 @@ class SnapshotStore:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def days_in(self, df: DataFrame, column: str = "snapshot_date") -> list[dt.date]:
+        """The distinct days of ``df[column]``: one small value per day, used to prune partitions."""
+        return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
+
+    def table_days(self, name: str, days: Iterable[dt.date]) -> DataFrame:
+        """Rows of a stored table on the given days only (partitions pruned at planning time)."""
+        return self.table(name).where(F.col("snapshot_date").isin(list(days)))
+
     def worklist(self) -> DataFrame:
         return self.table("worklist")
 

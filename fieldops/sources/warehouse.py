@@ -37,6 +37,12 @@ def _check_schema(table: str, actual: T.StructType, declared: T.StructType) -> N
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+# Locations already checked against their declared schema, per Spark application.  Checking
+# infers the stored schema (a footer-reading job); later reads of a checked location use the
+# declared schema directly, where a column stored with another type still fails the read.
+_CHECKED: set[tuple[str, str, str, str]] = set()
+
+
 def scan_source(
     spark: SparkSession,
     table: str,
@@ -55,8 +61,13 @@ def scan_source(
     """
     declared = schema or SOURCE_SCHEMAS[table]
     reader = spark.read.format(fmt).options(**(options or {}))
+    key = (spark.sparkContext.applicationId, table, fmt, location or "")
+    if location is not None and key in _CHECKED:
+        return reader.schema(declared).load(location)
     df = reader.load(location) if location is not None else reader.load()
     _check_schema(table, df.schema, declared)
+    if location is not None:
+        _CHECKED.add(key)
     return df.select(*[f.name for f in declared.fields])
 
 

@@ -25,8 +25,7 @@ def merge_edits(edits: DataFrame, store: SnapshotStore) -> None:
         "seq", "ordem_servico", F.col("comentario").alias("comment"), "analisado", "usuario",
         "snapshot_date",
     )
-    days = feed.select("snapshot_date").distinct()
-    published = store.table("feed").join(days, "snapshot_date", "left_semi").select("snapshot_date", "seq")
+    published = store.table_days("feed", store.days_in(feed)).select("snapshot_date", "seq")
     store.append_feed(feed.join(published, ["snapshot_date", "seq"], "left_anti"))
 
 

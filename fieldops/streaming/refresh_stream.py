@@ -37,19 +37,20 @@ def merge_changes(changes: DataFrame, sources: Sources, store: SnapshotStore, su
     orders = batch.where(opened_date("data_abertura_os") == F.col("_day"))
     rows = repair_rows(sources.with_orders(orders), suffix, prune=True, carry=("change_id", "_day"))
     incoming = validated(stored_rows(rows.drop("_day"), order=("change_id",)))
-    days = incoming.select("snapshot_date").distinct()
-    marks = store.table("change_marks").join(days, "snapshot_date", "left_semi")
+    marks = store.table_days("change_marks", store.days_in(incoming))
     prior = marks.select("snapshot_date", "so", F.col("change_id").alias("_mark"))
     newer = (
         incoming.join(prior, ["snapshot_date", "so"], "left")
         .where(F.col("_mark").isNull() | (F.col("change_id") > F.col("_mark")))
         .drop("_mark")
     )
-    newer_days = newer.select("snapshot_date").distinct()
+    newer_days = store.days_in(newer)
+    if not newer_days:
+        return
     store.open_days(newer_days)
     store.write_days(merge_days(store, newer, newer_days))
     updated = latest_by(
-        marks.join(newer_days, "snapshot_date", "left_semi").unionByName(
+        marks.where(F.col("snapshot_date").isin(newer_days)).unionByName(
             newer.select("so", "change_id", "snapshot_date")
         ),
         ("snapshot_date", "so"),
