@@ -48,8 +48,9 @@ from fieldops.operators.ranking import plan_golden_record
 from fieldops.schemas import WORKLIST_COLUMNS
 from fieldops.sources.warehouse import Sources
 
-# Keys sets larger than this are joined by shuffle instead of broadcast.
-KEY_BROADCAST_ROW_LIMIT = 2_000_000
+# Key sets with more rows than this are joined by shuffle instead of broadcast (a million short
+# keys is a broadcast of tens of megabytes).
+KEY_BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def resolved_rows(

@@ -159,3 +159,28 @@ def test_review_progress_counts_match_rows(spark, store):
     assert r.orders == len(rows) == 3
     assert r.reviewed == sum(1 for x in rows if x.analisado) == 2
     assert r.commented == 1
+
+
+def test_json_export_round_trips_every_column(spark, store):
+    import json
+
+    from fieldops.plans.export import export_json_records
+
+    refresh_day(world(spark, [order("A", cidade="São José", data_finalizacao_os=None),
+                              order("B", data_agendamento=dt.datetime(2024, 1, 16, 7, 0, 0, 120))]),
+                store, RUN, SUFFIX)
+    day = store.read_past_day(RUN)
+    stored = {r.so: r.asDict() for r in day.collect()}
+    exported = [json.loads(r.json) for r in export_json_records(day).collect()]
+    assert len(exported) == len(stored) == 2
+    for obj in exported:
+        row = stored[obj["so"]]
+        assert set(obj) == set(row) - {"snapshot_date"}
+        for key, value in obj.items():
+            expected = row[key]
+            if key == "data_abertura_os":
+                expected = expected.isoformat()
+            elif key in ("data_agendamento", "data_finalizacao_os") and expected is not None:
+                expected = expected.isoformat(sep=" ")
+            assert value == expected, key
+    assert {o["so"]: o["cidade"] for o in exported}["A"] == "São José"
