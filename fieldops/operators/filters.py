@@ -21,18 +21,15 @@ SUBSCRIBER_SYSTEM = 3
 PROSPECT_SYSTEM = 1
 
 
-def _day_start(day: dt.date) -> dt.datetime:
-    return dt.datetime(day.year, day.month, day.day)
-
-
 def opened_between(orders: DataFrame, first: dt.date, last: dt.date, column: str = "data_abertura_os") -> DataFrame:
     """Orders whose wall-clock opening time falls on a day from ``first`` to ``last``.
 
     Written as a half-open timestamp range so that the Parquet scan receives it as a pushed
-    filter and skips row groups by their statistics.
+    filter and skips row groups by their statistics.  The bounds are dates cast to wall-clock
+    midnights, so the session time zone never shifts them.
     """
-    start = F.lit(_day_start(first)).cast("timestamp_ntz")
-    end = F.lit(_day_start(last + dt.timedelta(days=1))).cast("timestamp_ntz")
+    start = F.lit(first).cast("timestamp_ntz")
+    end = F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz")
     c = F.col(column)
     return orders.where((c >= start) & (c < end))
 

@@ -199,3 +199,18 @@ def test_golden_record_back_fills_one_level(spark):
     assert a.hostname is None and a.dslam_projeto == "p2" and a.cto_latitude is None
     assert math.isnan(a.caixa)
     assert golden[None].hostname is None
+
+
+def test_run_date_does_not_depend_on_session_zone(spark):
+    orders = [order("A", "P1", data_abertura_os=dt.datetime(2024, 1, 15, 0, 0)),
+              order("B", "P1", data_abertura_os=dt.datetime(2024, 1, 15, 23, 59, 59)),
+              order("C", "P1", data_abertura_os=dt.datetime(2024, 1, 14, 23, 0))]
+    tables = dict(service_orders=orders,
+                  tickets=[{"numero_protocolo": "P1", "id_cliente_contrato": 1, "adminversion": 3}],
+                  subscriber_plans=[plan(1, "u1")])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = run(spark, True, **tables)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(r.so for r in rows) == ["A", "B"]
