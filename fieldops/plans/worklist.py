@@ -43,7 +43,7 @@ from fieldops.operators.filters import (
     opened_on,
     require_login,
 )
-from fieldops.operators.lookups import checked_broadcast, classify_service, map_region
+from fieldops.operators.lookups import at_most, classify_service, map_region
 from fieldops.operators.ranking import plan_golden_record
 from fieldops.schemas import WORKLIST_COLUMNS
 from fieldops.sources.warehouse import Sources
@@ -95,15 +95,22 @@ def label_rows(
     return df.select(*WORKLIST_COLUMNS, *carry)
 
 
-def day_keys(df: DataFrame, column: str) -> DataFrame:
-    """Distinct non-NULL values of ``column`` as a small key set ``_key``, sized at run time.
+def day_key_set(df: DataFrame, column: str) -> tuple[DataFrame, bool]:
+    """Distinct non-NULL values of ``column`` as a key set ``_key``, and whether it is small.
 
     The key set is computed once and kept in executor memory (recomputed from its lineage if
     an executor is lost).  Its row count is checked once: within the limit it is marked for
     broadcast, beyond it the semi joins that use it shuffle instead.
     """
     keys = df.select(F.col(column).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    return checked_broadcast(keys.persist(StorageLevel.MEMORY_AND_DISK), KEY_BROADCAST_ROW_LIMIT)
+    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+    small = at_most(keys, KEY_BROADCAST_ROW_LIMIT)
+    return (F.broadcast(keys) if small else keys), small
+
+
+def day_keys(df: DataFrame, column: str) -> DataFrame:
+    """The key set of ``day_key_set``, marked for broadcast when small."""
+    return day_key_set(df, column)[0]
 
 
 def semi_join_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
@@ -149,8 +156,12 @@ def repair_rows(
     dims = prune_dimensions(full) if prune else full
     resolved = require_login(resolved_rows(dims, suffix, carry, with_cause=True))
     if prune:
-        plans = semi_join_keys(sources.subscriber_plans, "login", day_keys(resolved, "final_login"))
-        golden = plan_golden_record(plans)
+        logins, few = day_key_set(resolved, "final_login")
+        golden = plan_golden_record(semi_join_keys(sources.subscriber_plans, "login", logins))
+        if few:
+            # One golden row per login of the day, and their number was just checked: the
+            # broadcast is bounded, and a login shared by many orders cannot skew the join.
+            golden = F.broadcast(golden)
     else:
         golden = plan_golden_record(sources.subscriber_plans)
     return label_rows(resolved, dims, suffix, golden, carry)
