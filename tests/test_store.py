@@ -184,3 +184,14 @@ def test_json_export_round_trips_every_column(spark, store):
                 expected = expected.isoformat(sep=" ")
             assert value == expected, key
     assert {o["so"]: o["cidade"] for o in exported}["A"] == "São José"
+
+
+def test_edit_with_every_field_absent_then_refresh(spark, store):
+    src = world(spark, [order("A")])
+    refresh_day(src, store, RUN, SUFFIX)
+    notes.annotate(store, table(spark, "annotations", [edit(1, "A", None, None, None)]))
+    row = store.read_day(RUN).first()
+    assert (row.analisado, row.comentario, row.usuario) == (None, None, None)
+    refresh_day(src, store, RUN, SUFFIX)
+    row = store.read_day(RUN).first()
+    assert (row.analisado, row.comentario, row.usuario) == (False, "", "")
