@@ -5,10 +5,9 @@ codes, one whole row per order, default annotations) and merges them into the st
 new orders are inserted, the source columns of known orders are overwritten, a set annotation
 is kept and nothing is deleted.  Only the refreshed days are rewritten.
 
-The incoming rows are validated and materialised (checkpointed to the session's shared
-checkpoint folder) before the store is touched: a NULL order number or a code that is not
-integer text fails the refresh before anything is written, and the merge and write that follow
-start from the materialised rows instead of recomputing the worklist.
+A NULL order number or a code that is not integer text fails the refresh before anything is
+written: the worklist is written first, by one job whose output is staged and committed only
+when every task succeeded, and the day is registered as opened only after that commit.
 """
 
 from __future__ import annotations
@@ -59,7 +58,10 @@ def stored_rows(worklist: DataFrame, day: str = "data_abertura_os", order: tuple
 
 
 def validated(incoming: DataFrame) -> DataFrame:
-    """``incoming`` computed once and checkpointed; raises here if any row is invalid."""
+    """``incoming`` computed once and checkpointed, for callers that use it several times.
+
+    Raises here if any row is invalid.
+    """
     checkpoint_root(incoming.sparkSession)
     return incoming.checkpoint(eager=True)
 
@@ -72,9 +74,9 @@ def merge_days(store: SnapshotStore, incoming: DataFrame, days: list[dt.date]) -
 
 def refresh_day(sources: Sources, store: SnapshotStore, run_date: dt.date, suffix: str) -> None:
     """Open ``run_date``, build its worklist and merge it into that day's snapshot."""
-    incoming = validated(stored_rows(repair_worklist(sources, run_date, suffix)))
-    store.open_days([run_date])
+    incoming = stored_rows(repair_worklist(sources, run_date, suffix))
     store.write_days(merge_days(store, incoming, [run_date]))
+    store.open_days([run_date])
 
 
 def refresh_all_days(
@@ -86,7 +88,7 @@ def refresh_all_days(
     of that day alone, and the span is built as one plan rather than one job per day.  Days
     with no qualifying order are opened and stay empty.
     """
-    incoming = validated(stored_rows(worklist_by_day(sources, first, last, suffix).drop("run_date")))
-    store.open_span(first, last)
+    incoming = stored_rows(worklist_by_day(sources, first, last, suffix).drop("run_date"))
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     store.write_days(merge_days(store, incoming, days))
+    store.open_span(first, last)

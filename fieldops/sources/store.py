@@ -90,7 +90,13 @@ class SnapshotStore:
         return self.table("days").select("snapshot_date")
 
     def is_open(self, day: dt.date) -> bool:
-        return self.opened_days().where(F.col("snapshot_date") == F.lit(day)).limit(1).count() > 0
+        """Whether the day was opened: registered, or holding worklist rows.
+
+        Writers store rows before registering their day, so a day with rows is open even when
+        its registration was interrupted.
+        """
+        registered = self.opened_days().where(F.col("snapshot_date") == F.lit(day)).limit(1).count() > 0
+        return registered or self.read_day(day).limit(1).count() > 0
 
     def read_day(self, day: dt.date) -> DataFrame:
         """All worklist rows of one day (partition-pruned scan)."""
