@@ -102,3 +102,17 @@ def comments_for_orders(log: DataFrame, orders: DataFrame, day: dt.date) -> Data
     keys = orders.select(F.col("so").alias("_so")).distinct()
     found = day_log.join(keys, day_log["ordem_servico"] == keys["_so"], "left_semi")
     return found.select("ordem_servico", "id", "comentario", "usuario", "data_comentario")
+
+
+def comments_for_order(log: DataFrame, so: str, day: dt.date) -> DataFrame:
+    """One order's logged comments of one day: comment, analyst and time."""
+    return log.where(
+        (F.col("snapshot_date") == F.lit(day)) & (F.col("ordem_servico") == F.lit(so))
+    ).select("comentario", "usuario", "data_comentario", "id")
+
+
+def order_comment_history(log: DataFrame, so: str, day: dt.date) -> DataFrame:
+    """One order's comments of one day, newest first (same second: higher id first)."""
+    return comments_for_order(log, so, day).orderBy(
+        F.col("data_comentario").desc(), F.col("id").desc()
+    )

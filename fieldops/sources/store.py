@@ -142,6 +142,10 @@ class SnapshotStore:
             )
         self._replace("days", frame.withColumn("opened", F.lit(True)))
 
+    def ensure_day(self, day: dt.date) -> None:
+        """Open one day (idempotent): it then reads as empty rather than missing."""
+        self.open_days([day])
+
     def open_span(self, first: dt.date, last: dt.date) -> None:
         """Register every day from ``first`` to ``last``."""
         span = self.spark.range((last - first).days + 1).select(
@@ -153,6 +157,10 @@ class SnapshotStore:
         """Replace the worklist of every day present in ``rows``; other days stay untouched."""
         self._replace("worklist", rows)
 
+    def write_day(self, rows: DataFrame) -> None:
+        """Replace the worklist of the day(s) in ``rows``; same as ``write_days``."""
+        self.write_days(rows)
+
     def append_comments(self, rows: DataFrame) -> None:
         self._append("comment_log", rows)
 

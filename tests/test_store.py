@@ -195,3 +195,15 @@ def test_edit_with_every_field_absent_then_refresh(spark, store):
     refresh_day(src, store, RUN, SUFFIX)
     row = store.read_day(RUN).first()
     assert (row.analisado, row.comentario, row.usuario) == (False, "", "")
+
+
+def test_single_order_comment_lookup(spark, store):
+    same = dt.datetime(2024, 1, 15, 10, 0, 0, tzinfo=dt.timezone.utc)
+    notes.log_edits(store, table(spark, "annotations", [
+        edit(5, "A", "older", ts=same), edit(9, "A", "same second", ts=same.replace(microsecond=7)),
+        edit(6, "B", "other order", ts=same),
+        edit(7, "A", "other day", ts=same + dt.timedelta(days=1)),
+    ]))
+    store.ensure_day(RUN)
+    rows = notes.order_comment_history(store.comment_log(), "A", RUN).collect()
+    assert [r.comentario for r in rows] == ["same second", "older"]
