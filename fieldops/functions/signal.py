@@ -33,13 +33,28 @@ REPLY_SCHEMA = T.StructType(
 
 
 def _render(value: object) -> str | None:
+    """A level as text: strings as they are, numbers as written, anything else as compact JSON."""
     if value is None:
         return None
     if isinstance(value, str):
         return value
+    return _json_text(value)
+
+
+def _json_text(value: object) -> str:
     if isinstance(value, _Number):
         return value.text
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=_encode_number)
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, str):
+        return json.dumps(value, ensure_ascii=False)
+    if isinstance(value, list):
+        return "[" + ",".join(_json_text(v) for v in value) + "]"
+    return "{" + ",".join(
+        json.dumps(k, ensure_ascii=False) + ":" + _json_text(v) for k, v in value.items()
+    ) + "}"
 
 
 class _Number:
@@ -51,10 +66,9 @@ class _Number:
         self.text = text
 
 
-def _encode_number(value: object) -> object:
-    if isinstance(value, _Number):
-        return float(value.text)
-    raise TypeError(type(value).__name__)
+def _reject(constant: str) -> object:
+    """``NaN`` and ``Infinity`` are not JSON: a reply holding them is invalid."""
+    raise ValueError(f"not JSON: {constant}")
 
 
 def parse_reply(status: object, body: object) -> tuple[str | None, str | None]:
@@ -63,7 +77,7 @@ def parse_reply(status: object, body: object) -> tuple[str | None, str | None]:
     if status is None or pd.isna(status) or int(status) != 200 or body is None:
         return failed
     try:
-        doc = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_Number)
+        doc = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_reject)
     except (ValueError, TypeError):
         return failed
     if not isinstance(doc, dict):

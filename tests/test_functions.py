@@ -87,6 +87,8 @@ REPLIES = [
     (200, "{}", ("N/A", "N/A")),
     (200, '{"result":{"onu_rx":-2', ("N/A", "N/A")),
     (200, "<html>Erro</html>", ("N/A", "N/A")),
+    (200, '{"result":{"onu_rx":NaN,"olt_rx":"-1"}}', ("N/A", "N/A")),
+    (200, '  {"result":{"onu_rx":"-3","olt_rx":{"a":[1,2.50]}}} ', ("-3", '{"a":[1,2.50]}')),
     (200, None, ("N/A", "N/A")),
     (500, '{"result":{"onu_rx":"-1"}}', ("N/A", "N/A")),
     (None, None, ("N/A", "N/A")),
