@@ -354,8 +354,8 @@ def comments_for_order(spark: SparkSession, source_dir: str, day: dt.date = RUN_
 
 
 def _stored_day(spark: SparkSession, source_dir: str, run_date: dt.date) -> DataFrame:
-    """The rows a refresh of ``run_date`` stores in an empty store."""
-    return refresh.stored_rows(repair_worklist(spark, source_dir, run_date))
+    """The rows a refresh of ``run_date`` stores in an empty store, computed once (checkpointed)."""
+    return refresh.validated(refresh.stored_rows(repair_worklist(spark, source_dir, run_date)))
 
 
 def signal_lookup_logins(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
