@@ -54,7 +54,11 @@ KEY_BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def resolved_rows(
-    sources: Sources, suffix: str, carry: tuple[str, ...] = (), with_cause: bool = False
+    sources: Sources,
+    suffix: str,
+    carry: tuple[str, ...] = (),
+    with_cause: bool = False,
+    require_contract: bool = False,
 ) -> DataFrame:
     """Base rows of both customer systems with their final login (no row filter).
 
@@ -64,6 +68,12 @@ def resolved_rows(
     saved.
     """
     pairs = join_ticket(sources.service_orders, sources.tickets, carry)
+    if require_contract:
+        # A pair without a contract id never gets a login (both the plan login and the account
+        # login are found by contract), so the login filter would drop it anyway.  Dropping it
+        # here keeps its NULL key, possibly a large share of the rows, out of the four
+        # contract-keyed joins, where it would all land in one partition.
+        pairs = pairs.where(F.col("id_cliente_contrato").isNotNull())
     if with_cause:
         pairs = join_cause(pairs, sources.tickets)
         carry = (*carry, "causa")
@@ -154,7 +164,9 @@ def repair_rows(
     orders = repair_filters(sources.service_orders)
     full = sources.with_orders(orders)
     dims = prune_dimensions(full) if prune else full
-    resolved = require_login(resolved_rows(dims, suffix, carry, with_cause=True))
+    resolved = require_login(
+        resolved_rows(dims, suffix, carry, with_cause=True, require_contract=True)
+    )
     if prune:
         logins, few = day_key_set(resolved, "final_login")
         golden = plan_golden_record(semi_join_keys(sources.subscriber_plans, "login", logins))

@@ -214,3 +214,17 @@ def test_run_date_does_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted(r.so for r in rows) == ["A", "B"]
+
+
+def test_ticket_without_contract_never_reaches_the_worklist(spark, prune):
+    tickets = [
+        {"numero_protocolo": "P1", "id_cliente_contrato": None, "adminversion": 3},
+        {"numero_protocolo": "P2", "id_cliente_contrato": None, "adminversion": 1},
+        {"numero_protocolo": "P3", "id_cliente_contrato": 1, "adminversion": 3},
+    ]
+    rows = run(spark, prune, service_orders=[order("A", "P1"), order("B", "P2"), order("C", "P3")],
+               tickets=tickets, subscriber_plans=[plan(1, "u1")],
+               prospect_accounts=[{"id_prospeccao_plano": None, "id_adm": 5}])
+    assert [r.so for r in rows] == ["C"]
+    unfiltered = worklist_columns(sources(spark, service_orders=[order("A", "P1")], tickets=tickets[:1]), SUFFIX)
+    assert [(r.so, r.final_login) for r in unfiltered.collect()] == [("A", None)]
