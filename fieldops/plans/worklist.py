@@ -3,10 +3,15 @@
 Plan shape (all lazy, one Spark plan):
 
     service_orders -> date, repair and status filters (pushed to the scan)
-      -> join tickets -> version-3 branch (current plans) + version-1 branch (prospect plans)
+      -> join tickets -> cause (tickets again, same partitioning) -> drop pairs without contract
+      -> version-3 branch (current plans) + version-1 branch (prospect plans)
       -> union -> final login (prospect accounts) -> login filter
       -> secondary login (current plans) -> golden network record (by final login)
-      -> cause (tickets again) -> contract routing, coordinates, region and category labels
+      -> contract routing, coordinates, region and category labels (broadcast lookups)
+
+The two branches and the account and secondary-login joins all join on the contract id, so
+after the first contract exchange the rows stay partitioned by it (the union keeps the
+partitioning) and the later contract joins shuffle only their dimension side.
 
 For a single day the dimension tables are first cut down to the keys that day needs
 (``prune_dimensions``): the ticket numbers of the day's orders, their contract ids and their
