@@ -22,13 +22,22 @@ class SchemaMismatch(ValueError):
     """A source table lacks a declared column or stores it with another type."""
 
 
-def _check_schema(table: str, actual: T.StructType, declared: T.StructType) -> None:
+def _same_type(stored: T.DataType, declared: T.DataType, files: bool) -> bool:
+    if stored == declared:
+        return True
+    # A wall-clock timestamp in a file is inferred as TIMESTAMP when the session does not infer
+    # TIMESTAMP_NTZ; files are then read with the declared type, and Spark refuses a column that
+    # really holds UTC instants.
+    return files and isinstance(stored, T.TimestampType) and isinstance(declared, T.TimestampNTZType)
+
+
+def _check_schema(table: str, actual: T.StructType, declared: T.StructType, files: bool = True) -> None:
     stored = {f.name: f.dataType for f in actual.fields}
     problems = []
     for field in declared.fields:
         if field.name not in stored:
             problems.append(f"missing column {field.name}")
-        elif stored[field.name] != field.dataType:
+        elif not _same_type(stored[field.name], field.dataType, files):
             problems.append(
                 f"column {field.name} is {stored[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
@@ -61,14 +70,15 @@ def scan_source(
     """
     declared = schema or SOURCE_SCHEMAS[table]
     reader = spark.read.format(fmt).options(**(options or {}))
-    key = (spark.sparkContext.applicationId, table, fmt, location or "")
-    if location is not None and key in _CHECKED:
-        return reader.schema(declared).load(location)
-    df = reader.load(location) if location is not None else reader.load()
-    _check_schema(table, df.schema, declared)
-    if location is not None:
+    if location is None:
+        df = reader.load()
+        _check_schema(table, df.schema, declared, files=False)
+        return df.select(*[f.name for f in declared.fields])
+    key = (spark.sparkContext.applicationId, table, fmt, location)
+    if key not in _CHECKED:
+        _check_schema(table, reader.load(location).schema, declared)
         _CHECKED.add(key)
-    return df.select(*[f.name for f in declared.fields])
+    return reader.schema(declared).load(location)
 
 
 @dataclass(frozen=True)

@@ -33,3 +33,19 @@ def test_all_sources_load_with_declared_types(spark, data_root):
     src = load_sources(spark, os.path.join(data_root, "odd"))
     assert dict(src.service_orders.dtypes)["data_abertura_os"] == "timestamp_ntz"
     assert dict(src.subscriber_plans.dtypes)["caixa"] == "double"
+
+
+def test_wall_clock_timestamps_read_without_ntz_inference(spark, data_root, tmp_path):
+    import shutil
+
+    copy = tmp_path / "service_orders.parquet"
+    shutil.copy(os.path.join(data_root, "sf0.001", "service_orders.parquet"), copy)
+    spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "false")
+    try:
+        df = scan_source(spark, "service_orders", str(copy))
+        assert dict(df.dtypes)["data_abertura_os"] == "timestamp_ntz"
+        first = df.orderBy("so").first()
+    finally:
+        spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
+    again = scan_source(spark, "service_orders", os.path.join(data_root, "sf0.001", "service_orders.parquet"))
+    assert again.orderBy("so").first() == first
