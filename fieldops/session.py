@@ -39,7 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     without that setting gets a folder of its own; a cluster session without it is an error,
     because a machine-local folder would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext here; the server side reads
+        # the setting itself.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for checkpoints")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

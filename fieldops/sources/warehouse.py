@@ -74,7 +74,7 @@ def scan_source(
         df = reader.load()
         _check_schema(table, df.schema, declared, files=False)
         return df.select(*[f.name for f in declared.fields])
-    key = (spark.sparkContext.applicationId, table, fmt, location)
+    key = (spark.conf.get("spark.app.id", ""), table, fmt, location)
     if key not in _CHECKED:
         _check_schema(table, reader.load(location).schema, declared)
         _CHECKED.add(key)
