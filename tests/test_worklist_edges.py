@@ -228,3 +228,35 @@ def test_ticket_without_contract_never_reaches_the_worklist(spark, prune):
     assert [r.so for r in rows] == ["C"]
     unfiltered = worklist_columns(sources(spark, service_orders=[order("A", "P1")], tickets=tickets[:1]), SUFFIX)
     assert [(r.so, r.final_login) for r in unfiltered.collect()] == [("A", None)]
+
+
+def test_golden_record_with_a_hot_login_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(1500):
+        # About a third of the rows share one login; the empty login is hot as well.
+        login = rng.choice(["hot"] * 5 + ["", None] * 2 + [f"u{rng.randint(0, 40)}"] * 8)
+        rows.append(plan(i, login, recente=rng.choice([0, 1, 1, 2, None]),
+                         status_plano_usuario=rng.choice(["ATIVO", "INATIVO", None, "ativo"]),
+                         ultima_atualizacao=rng.choice([None, dt.datetime(2024, 1, rng.randint(1, 9))]),
+                         hostname=rng.choice([None, f"h{i}"]), dslam_projeto=rng.choice([None, f"p{i}"])))
+    df = sources(spark, subscriber_plans=rows).subscriber_plans.repartition(6)
+    got = {r.login: (r.hostname, r.dslam_projeto) for r in ranking.plan_golden_record(df).collect()}
+
+    def newest(r):
+        return (r["ultima_atualizacao"] is not None, r["ultima_atualizacao"] or dt.datetime.min,
+                r["id_planos_usuarios"])
+
+    want = {}
+    for login in {r["login"] for r in rows}:
+        cur = [r for r in rows if r["login"] == login and r["recente"] == 1]
+        if not cur:
+            continue
+        best = max(cur, key=lambda r: (r["status_plano_usuario"] == "ATIVO", *newest(r)))
+        hist = [r for r in rows if r["login"] == login and r["recente"] == 0] if login is not None else []
+        back = max(hist, key=newest) if hist else {"hostname": None, "dslam_projeto": None}
+        want[login] = (best["hostname"] if best["hostname"] is not None else back["hostname"],
+                       best["dslam_projeto"] if best["dslam_projeto"] is not None else back["dslam_projeto"])
+    assert got == want
