@@ -367,6 +367,13 @@ def enrich_signal(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_
     )
 
 
+def signal_health_by_region(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Signal levels of the run date's stored worklist summarised per region."""
+    day = _stored_day(spark, source_dir, run_date)
+    enriched = signals.enrich_signal(day, read_table(spark, source_dir, "signal_responses"))
+    return reports.signal_health_by_region(enriched, day)
+
+
 # -- streams --------------------------------------------------------------------------------
 
 

@@ -20,3 +20,24 @@ def review_progress(worklist: DataFrame) -> DataFrame:
         F.count(F.when(F.col("analisado"), F.lit(1))).alias("reviewed"),
         F.count(F.when(~is_blank("comentario"), F.lit(1))).alias("commented"),
     )
+
+
+def signal_health_by_region(enriched: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per snapshot day and region: orders, orders with both signal levels, median levels.
+
+    ``enriched`` holds ``so``, ``onu_rx`` and ``olt_rx`` (text, ``N/A`` when unavailable) and
+    ``regions`` the stored rows' ``so``, ``snapshot_date`` and ``Regional``.  Levels that are
+    not numbers count as unavailable.  The medians are approximate percentiles, mergeable
+    sketches that are combined on the map side, so a hot region is never gathered into one task.
+    """
+    onu = F.col("onu_rx").try_cast("double")
+    olt = F.col("olt_rx").try_cast("double")
+    rows = regions.select("so", "snapshot_date", "Regional").join(
+        enriched.select("so", onu.alias("_onu"), olt.alias("_olt")), "so", "inner"
+    )
+    return rows.groupBy("snapshot_date", "Regional").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("_onu").isNotNull() & F.col("_olt").isNotNull(), F.lit(1))).alias("with_signal"),
+        F.percentile_approx("_onu", 0.5, 10_000).alias("median_onu_rx"),
+        F.percentile_approx("_olt", 0.5, 10_000).alias("median_olt_rx"),
+    )

@@ -63,3 +63,27 @@ def test_client_set_up_failure_fails_the_job(worklist):
 
     with pytest.raises(Exception, match="cannot open the status session"):
         fetch_replies(signal_lookup_logins(worklist), broken_factory).collect()
+
+
+def test_signal_health_by_region(spark):
+    import datetime as dt
+    import statistics
+
+    from fieldops.plans.reports import signal_health_by_region
+
+    day = dt.date(2024, 1, 15)
+    regions = spark.createDataFrame(
+        [("A", day, "R1"), ("B", day, "R1"), ("C", day, "R1"), ("D", day, None), ("E", day, "R2")],
+        "so string, snapshot_date date, Regional string",
+    )
+    enriched = spark.createDataFrame(
+        [("A", "-20.50", "-24.00"), ("B", "-22.00", "-26.00"), ("C", "N/A", "N/A"),
+         ("D", "-19", "x"), ("E", "-18.25", "-25.5")],
+        "so string, onu_rx string, olt_rx string",
+    )
+    got = {r.Regional: r for r in signal_health_by_region(enriched, regions).collect()}
+    assert (got["R1"].orders, got["R1"].with_signal) == (3, 2)
+    assert got["R1"].median_onu_rx in (-22.0, -20.5)
+    assert got["R1"].median_onu_rx == statistics.median_low([-20.5, -22.0])
+    assert (got[None].orders, got[None].with_signal) == (1, 0)
+    assert got["R2"].median_olt_rx == -25.5
