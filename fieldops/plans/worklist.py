@@ -25,7 +25,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +50,7 @@ from fieldops.operators.filters import (
 from fieldops.operators.lookups import at_most, classify_service, map_region
 from fieldops.operators.ranking import plan_golden_record
 from fieldops.schemas import WORKLIST_COLUMNS
+from fieldops.session import checkpoint_root
 from fieldops.sources.warehouse import Sources
 
 # Key sets with more rows than this are joined by shuffle instead of broadcast (a million short
@@ -113,12 +113,15 @@ def label_rows(
 def day_key_set(df: DataFrame, column: str) -> tuple[DataFrame, bool]:
     """Distinct non-NULL values of ``column`` as a key set ``_key``, and whether it is small.
 
-    The key set is computed once and kept in executor memory (recomputed from its lineage if
-    an executor is lost).  Its row count is checked once: within the limit it is marked for
-    broadcast, beyond it the semi joins that use it shuffle instead.
+    The key set is computed once and checkpointed to the shared checkpoint folder, so every
+    join that uses it reads the same small files, a lost executor cannot change it, and nothing
+    stays pinned in executor memory (a stream computes new key sets every batch).  Its row
+    count is checked once: within the limit it is marked for broadcast, beyond it the semi
+    joins that use it shuffle instead.
     """
     keys = df.select(F.col(column).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(df.sparkSession)
+    keys = keys.checkpoint(eager=True)
     small = at_most(keys, KEY_BROADCAST_ROW_LIMIT)
     return (F.broadcast(keys) if small else keys), small
 
