@@ -144,3 +144,22 @@ def test_annotation_feed_matches_batch_annotate(spark, tmp_path, files_per_batch
     assert [f[0] for f in feed] == [1, 2, 3, 4, 5]
     assert feed[1] == (2, "B", None, True, "ana")
     assert streamed.comment_log().count() == 5
+
+
+def test_feed_is_readable_as_a_stream(spark, tmp_path):
+    from fieldops.streaming.annotation_feed import read_feed_stream
+
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    folder = tmp_path / "edits"
+    folder.mkdir()
+    write_file(str(folder), "part-0.parquet", "annotations", EDITS[0] + EDITS[1])
+    query = start_annotation_feed(spark, str(folder), store, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    consumer = (
+        read_feed_stream(spark, store).writeStream.format("memory").queryName("feed_consumer")
+        .option("checkpointLocation", str(tmp_path / "consumer"))
+        .trigger(availableNow=True).start()
+    )
+    consumer.awaitTermination()
+    seen = sorted(r.seq for r in spark.table("feed_consumer").collect())
+    assert seen == [1, 2, 3]
