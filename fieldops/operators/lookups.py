@@ -36,12 +36,14 @@ def attach_label(
     df: DataFrame, column: str, lookup: DataFrame, key: str, label: str, output: str
 ) -> DataFrame:
     """Add ``output`` = the lookup label whose key equals ``df[column]`` exactly, else NULL."""
-    small = checked_broadcast(
-        unique_lookup(lookup, key, label).select(
-            F.col(key).alias(f"_{output}_key"), F.col(label).alias(output)
-        )
+    table = unique_lookup(lookup, key, label).select(
+        F.col(key).alias(f"_{output}_key"), F.col(label).alias(output)
     )
-    return df.join(small, df[column] == small[f"_{output}_key"], "left").drop(f"_{output}_key")
+    # The raw row count bounds the number of distinct keys, and counting raw rows needs no
+    # shuffle.
+    if at_most(lookup.select(key), BROADCAST_ROW_LIMIT):
+        table = F.broadcast(table)
+    return df.join(table, df[column] == table[f"_{output}_key"], "left").drop(f"_{output}_key")
 
 
 def map_region(df: DataFrame, city_regions: DataFrame, output: str = "Regional") -> DataFrame:
@@ -63,7 +65,7 @@ def unknown_values(df: DataFrame, column: str, lookup: DataFrame, key: str) -> D
     map side and never lands whole on one task.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("orders"))
-    keys = checked_broadcast(
-        lookup.where(F.col(key).isNotNull()).select(F.col(key).alias("_lookup_key")).distinct()
-    )
+    keys = lookup.where(F.col(key).isNotNull()).select(F.col(key).alias("_lookup_key")).distinct()
+    if at_most(lookup.select(key), BROADCAST_ROW_LIMIT):
+        keys = F.broadcast(keys)
     return counts.join(keys, counts[column] == keys["_lookup_key"], "left_anti")
