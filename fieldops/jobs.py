@@ -374,6 +374,17 @@ def signal_health_by_region(spark: SparkSession, source_dir: str, run_date: dt.d
     return reports.signal_health_by_region(enriched, day)
 
 
+def repeat_repairs(
+    spark: SparkSession,
+    source_dir: str,
+    first: dt.date = SPAN_FIRST,
+    last: dt.date = SPAN_LAST,
+    suffix: str = LOGIN_SUFFIX,
+) -> DataFrame:
+    """Repair orders of the span whose subscriber had repair orders in the 30 days before."""
+    return reports.repeat_repairs(worklist_by_day(spark, source_dir, first, last, suffix))
+
+
 # -- streams --------------------------------------------------------------------------------
 
 

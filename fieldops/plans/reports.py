@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.logins import is_blank
@@ -41,3 +41,33 @@ def signal_health_by_region(enriched: DataFrame, regions: DataFrame) -> DataFram
         F.percentile_approx("_onu", 0.5, 10_000).alias("median_onu_rx"),
         F.percentile_approx("_olt", 0.5, 10_000).alias("median_olt_rx"),
     )
+
+
+def repeat_repairs(worklist: DataFrame, window_days: int = 30) -> DataFrame:
+    """Repair orders whose subscriber already had repair orders in the preceding days.
+
+    ``worklist`` holds repair worklist rows (``so``, ``final_login``, ``data_abertura_os``),
+    repeats allowed.  For each distinct order with a non-blank login, ``prior_repairs`` is the
+    number of distinct repair orders of the same login opened in the ``window_days`` days
+    before the order's day (the day itself excluded); only orders with at least one are
+    returned.
+
+    Orders are first reduced to distinct (login, day, order) rows and then to one count per
+    login and day, both combined on the map side; the window then runs over at most one row
+    per login and day, so a login with very many orders never forms a large group.
+    """
+    orders = (
+        worklist.where(~is_blank("final_login") & F.col("data_abertura_os").isNotNull())
+        .select(F.col("final_login").alias("login"), F.col("data_abertura_os").alias("day"), "so")
+        .distinct()
+    )
+    per_day = orders.groupBy("login", "day").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_day_number", F.unix_date("day")
+    )
+    earlier = Window.partitionBy("login").orderBy("_day_number").rangeBetween(-window_days, -1)
+    prior = per_day.withColumn("prior_repairs", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    hits = prior.where(F.col("prior_repairs") > 0).select("login", "day", "prior_repairs")
+    return orders.join(hits, ["login", "day"], "inner").select(
+        "so", F.col("login").alias("final_login"), F.col("day").alias("data_abertura_os"),
+        F.col("prior_repairs").cast("bigint").alias("prior_repairs"),
+    )

@@ -207,3 +207,28 @@ def test_single_order_comment_lookup(spark, store):
     store.ensure_day(RUN)
     rows = notes.order_comment_history(store.comment_log(), "A", RUN).collect()
     assert [r.comentario for r in rows] == ["same second", "older"]
+
+
+def test_repeat_repairs_matches_brute_force(spark):
+    import random
+
+    from fieldops.plans.reports import repeat_repairs
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        # A hot login holds about a third of the orders; repeats of an order are common.
+        login = rng.choice(["hot", "hot", "", None, " "] + [f"u{k}" for k in range(8)])
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 60))
+        so = f"S{i}"
+        for _ in range(rng.choice([1, 1, 2])):
+            rows.append((so, login, day))
+    df = spark.createDataFrame(rows, "so string, final_login string, data_abertura_os date")
+    got = {r.so: r.prior_repairs for r in repeat_repairs(df, 30).collect()}
+    distinct = {(so, login, day) for so, login, day in rows if login is not None and login.strip()}
+    want = {}
+    for so, login, day in distinct:
+        n = sum(1 for _, l2, d2 in distinct if l2 == login and 1 <= (day - d2).days <= 30)
+        if n:
+            want[so] = n
+    assert got == want
