@@ -39,6 +39,9 @@ def number_rows(
     stats = ranged.groupBy("_part", *groups).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
+    # ``stats`` has one row per (range partition, group) present in it: at most the number of
+    # groups plus the number of partitions.  Without groups this window sees one row per
+    # partition, so it is bounded by the partition count, not by the data.
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     stats = stats.select(
