@@ -21,6 +21,7 @@ from fieldops.functions.temporal import utc_date, utc_second
 from fieldops.operators.merge import apply_annotations, latest_by
 from fieldops.operators.sequencing import number_rows
 from fieldops.schemas import ANNOTATION_COLUMNS
+from fieldops.session import checkpoint_root
 from fieldops.sources.store import SnapshotStore
 
 
@@ -29,9 +30,19 @@ def edit_rows(annotations: DataFrame) -> DataFrame:
     return annotations.dropDuplicates(["seq"]).withColumn("snapshot_date", utc_date("event_ts"))
 
 
+def unique_edits(edits: DataFrame) -> DataFrame:
+    """``edit_rows`` computed once and checkpointed, for the several passes of an annotate run."""
+    checkpoint_root(edits.sparkSession)
+    return edit_rows(edits).checkpoint(eager=True)
+
+
 def append_comments(edits: DataFrame) -> DataFrame:
     """Comment-log rows of edits: every edit, known order or not; the flag is not logged."""
-    return edit_rows(edits).select(
+    return _log_rows(edit_rows(edits))
+
+
+def _log_rows(rows: DataFrame) -> DataFrame:
+    return rows.select(
         F.col("seq").alias("id"),
         "ordem_servico",
         "comentario",
@@ -43,7 +54,11 @@ def append_comments(edits: DataFrame) -> DataFrame:
 
 def winning_edits(edits: DataFrame) -> DataFrame:
     """Per day and order, the fields of the edit with the greatest ``seq``."""
-    rows = edit_rows(edits).where(F.col("ordem_servico").isNotNull())
+    return _winners(edit_rows(edits))
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    rows = rows.where(F.col("ordem_servico").isNotNull())
     chosen = latest_by(
         rows.select("snapshot_date", "ordem_servico", "seq", *ANNOTATION_COLUMNS),
         ("snapshot_date", "ordem_servico"),
@@ -54,7 +69,11 @@ def winning_edits(edits: DataFrame) -> DataFrame:
 
 def log_edits(store: SnapshotStore, edits: DataFrame) -> None:
     """Open the edits' days and append the edits not yet in their days' comment log."""
-    log = append_comments(edits)
+    _log(store, edit_rows(edits))
+
+
+def _log(store: SnapshotStore, rows: DataFrame) -> None:
+    log = _log_rows(rows)
     days = store.days_in(log)
     store.open_days(days)
     logged = store.table_days("comment_log", days).select("snapshot_date", "id")
@@ -63,8 +82,13 @@ def log_edits(store: SnapshotStore, edits: DataFrame) -> None:
 
 def annotate(store: SnapshotStore, edits: DataFrame) -> None:
     """Log every edit, then set the annotation of edited orders in the snapshot of the edit's day."""
-    log_edits(store, edits)
-    winners = winning_edits(edits)
+    annotate_unique(store, unique_edits(edits))
+
+
+def annotate_unique(store: SnapshotStore, rows: DataFrame) -> None:
+    """``annotate`` for edits already reduced by ``edit_rows`` (one row per ``seq``)."""
+    _log(store, rows)
+    winners = _winners(rows)
     current = store.table_days("worklist", store.days_in(winners))
     store.write_days(apply_annotations(current, winners))
 

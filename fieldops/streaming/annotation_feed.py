@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldops.plans.annotations import annotate, edit_rows
+from fieldops.plans.annotations import annotate_unique, unique_edits
 from fieldops.schemas import FEED_SCHEMA, SOURCE_SCHEMAS
 from fieldops.sources.store import SnapshotStore
 
 
 def merge_edits(edits: DataFrame, store: SnapshotStore) -> None:
     """Annotate the store with one batch of edits, then publish their feed records."""
-    annotate(store, edits)
-    feed = edit_rows(edits).select(
+    rows = unique_edits(edits)
+    annotate_unique(store, rows)
+    feed = rows.select(
         "seq", "ordem_servico", F.col("comentario").alias("comment"), "analisado", "usuario",
         "snapshot_date",
     )
