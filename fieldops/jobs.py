@@ -56,18 +56,22 @@ def scan_source(spark: SparkSession, source_dir: str, table: str = "tickets") ->
 
 
 def opened_on(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Service orders opened on the run date (wall-clock date of the opening time)."""
     return filters.opened_on(read_table(spark, source_dir, "service_orders"), run_date)
 
 
 def keep_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service orders whose raw description is one of the admitted repair descriptions."""
     return filters.keep_repairs(read_table(spark, source_dir, "service_orders"))
 
 
 def exclude_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service orders that are not cancelled or interrupted and have a status."""
     return filters.exclude_status(read_table(spark, source_dir, "service_orders"))
 
 
 def plan_versions(spark: SparkSession, source_dir: str, current: int = 1) -> DataFrame:
+    """Current (``current=1``) or historical (``current=0``) subscriber plan rows."""
     return filters.plan_versions(read_table(spark, source_dir, "subscriber_plans"), current)
 
 
@@ -78,26 +82,31 @@ def _pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every service order paired with each ticket row of its ticket number."""
     return _pairs(spark, source_dir)
 
 
 def route_by_version(spark: SparkSession, source_dir: str, version: int = 3) -> DataFrame:
+    """Order-ticket pairs of one customer system (3 subscriber, 1 prospect)."""
     return filters.route_by_version(_pairs(spark, source_dir), version)
 
 
 def join_current_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriber-system branch: login and terminal location of current plan rows."""
     return branches.join_current_plan(
         _pairs(spark, source_dir), read_table(spark, source_dir, "subscriber_plans")
     )
 
 
 def join_prospect_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prospect-system branch: terminal location of prospect plans, same layout."""
     return branches.join_prospect_plan(
         _pairs(spark, source_dir), read_table(spark, source_dir, "prospect_plans")
     )
 
 
 def union_systems(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Base rows of both customer systems, duplicates kept."""
     return branches.union_systems(
         join_current_plan(spark, source_dir), join_prospect_plan(spark, source_dir)
     )
@@ -108,34 +117,41 @@ def _resolved(spark: SparkSession, source_dir: str, suffix: str) -> DataFrame:
 
 
 def resolve_login(spark: SparkSession, source_dir: str, suffix: str = LOGIN_SUFFIX) -> DataFrame:
+    """Base rows with their final subscriber login."""
     return _resolved(spark, source_dir, suffix)
 
 
 def require_login(spark: SparkSession, source_dir: str, suffix: str = LOGIN_SUFFIX) -> DataFrame:
+    """Resolved base rows that have a final login."""
     return filters.require_login(_resolved(spark, source_dir, suffix))
 
 
 def join_secondary_login(spark: SparkSession, source_dir: str, suffix: str = LOGIN_SUFFIX) -> DataFrame:
+    """Resolved rows with the secondary login of the contract's current plan rows."""
     return branches.join_secondary_login(
         _resolved(spark, source_dir, suffix), read_table(spark, source_dir, "subscriber_plans"), suffix
     )
 
 
 def join_network(spark: SparkSession, source_dir: str, suffix: str = LOGIN_SUFFIX) -> DataFrame:
+    """Resolved rows with the golden network record of their final login."""
     golden = ranking.plan_golden_record(read_table(spark, source_dir, "subscriber_plans"))
     return branches.join_network(_resolved(spark, source_dir, suffix), golden)
 
 
 def join_cause(spark: SparkSession, source_dir: str, suffix: str = LOGIN_SUFFIX) -> DataFrame:
+    """Resolved rows with the first reported cause of each ticket row."""
     return branches.join_cause(_resolved(spark, source_dir, suffix), read_table(spark, source_dir, "tickets"))
 
 
 def fill_from(spark: SparkSession, source_dir: str, suffix: str = LOGIN_SUFFIX) -> DataFrame:
+    """Golden coordinates where present, else the row's own, column by column."""
     filled = branches.fill_from(join_network(spark, source_dir, suffix))
     return filled.select("so", "final_login", "cto_latitude", "cto_longitude")
 
 
 def mask_by_version(spark: SparkSession, source_dir: str, suffix: str = LOGIN_SUFFIX) -> DataFrame:
+    """Contract id and secondary login routed to the owning system's columns."""
     masked = branches.mask_by_version(join_secondary_login(spark, source_dir, suffix))
     return masked.select(
         "so", "adminversion", "id_cliente_contrato", "id_planos_usuarios", "contrato", "final_login_2"
@@ -146,18 +162,22 @@ def mask_by_version(spark: SparkSession, source_dir: str, suffix: str = LOGIN_SU
 
 
 def best_current_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current plan row per login: active first, then newest, then greatest id."""
     return ranking.best_current_plan(read_table(spark, source_dir, "subscriber_plans"))
 
 
 def latest_historical_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest historical plan row per login."""
     return ranking.latest_historical_plan(read_table(spark, source_dir, "subscriber_plans"))
 
 
 def join_plan_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each login's best current plan row beside its newest historical row."""
     return ranking.join_plan_history(read_table(spark, source_dir, "subscriber_plans"))
 
 
 def plan_golden_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One network record per login, back-filled one level from history."""
     return ranking.plan_golden_record(read_table(spark, source_dir, "subscriber_plans"))
 
 
@@ -176,16 +196,19 @@ def normalize_int_code(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def opened_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar date on which each service order was opened."""
     orders = read_table(spark, source_dir, "service_orders")
     return orders.select("so", opened_date_expr("data_abertura_os").alias("data_abertura_os"))
 
 
 def opened_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time of day of each order's opening, as HH:mm:ss.SSS text."""
     orders = read_table(spark, source_dir, "service_orders")
     return orders.select("so", opened_time_expr("data_abertura_os").alias("hora_abertura_os"))
 
 
 def synthesize_login(spark: SparkSession, source_dir: str, suffix: str = LOGIN_SUFFIX) -> DataFrame:
+    """Subscriber login of each prospect account, from its account number."""
     accounts = read_table(spark, source_dir, "prospect_accounts")
     return accounts.select(
         "id_prospeccao_plano", "id_adm", login_of_account("id_adm", suffix).alias("login_adm")
@@ -193,23 +216,27 @@ def synthesize_login(spark: SparkSession, source_dir: str, suffix: str = LOGIN_S
 
 
 def is_blank_login(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each plan login is NULL, empty or white space only."""
     plans = read_table(spark, source_dir, "subscriber_plans")
     return plans.select("id_planos_usuarios", "login", is_blank("login").alias("blank"))
 
 
 def map_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region of each service order's city, by exact spelling."""
     orders = read_table(spark, source_dir, "service_orders")
     labelled = lookups.map_region(orders, read_table(spark, source_dir, "city_regions"))
     return labelled.select("so", "cidade", "Regional")
 
 
 def classify_service(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service category of each service order's description, by exact text."""
     orders = read_table(spark, source_dir, "service_orders")
     labelled = lookups.classify_service(orders, read_table(spark, source_dir, "service_categories"))
     return labelled.select("so", "descricao", "descricao_os")
 
 
 def parse_signal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both optical signal levels of each landed status reply."""
     return signals.parse_signal(read_table(spark, source_dir, "signal_responses"))
 
 
@@ -224,6 +251,7 @@ def repair_worklist(
 
 
 def worklist_columns(spark: SparkSession, source_dir: str, suffix: str = LOGIN_SUFFIX) -> DataFrame:
+    """Every resolved row in the worklist layout, before the row filters."""
     return worklist.worklist_columns(_sources(spark, source_dir), suffix)
 
 
@@ -234,26 +262,31 @@ def worklist_by_day(
     last: dt.date = SPAN_LAST,
     suffix: str = LOGIN_SUFFIX,
 ) -> DataFrame:
+    """The repair worklists of every day of the span, with their run date."""
     return worklist.worklist_by_day(_sources(spark, source_dir), first, last, suffix)
 
 
 def temporal_to_text(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The run date's worklist date and time columns rendered as text."""
     rows = export.temporal_to_text(repair_worklist(spark, source_dir, run_date))
     return rows.select("so", *export.TEMPORAL_COLUMNS)
 
 
 def default_annotations(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The default annotation of every worklist row of the run date."""
     rows = default_annotations_op(repair_worklist(spark, source_dir, run_date))
     return rows.select("so", "analisado", "comentario", "usuario")
 
 
 def unmapped_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City spellings the region lookup does not know, with order counts."""
     return quality.unmapped_cities(
         read_table(spark, source_dir, "service_orders"), read_table(spark, source_dir, "city_regions")
     )
 
 
 def unclassified_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Descriptions the category lookup does not know, with order counts."""
     return quality.unclassified_descriptions(
         read_table(spark, source_dir, "service_orders"),
         read_table(spark, source_dir, "service_categories"),
@@ -264,10 +297,12 @@ def unclassified_descriptions(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def last_write_wins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last delivered change of each order."""
     return changes.last_write_wins(read_table(spark, source_dir, "order_changes"))
 
 
 def latest_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most recently observed change of each order."""
     return changes.latest_order_state(read_table(spark, source_dir, "order_changes"))
 
 
@@ -308,10 +343,12 @@ def read_current_day(spark: SparkSession, source_dir: str, today: dt.date = RUN_
 
 
 def read_past_day(spark: SparkSession, source_dir: str, day: dt.date = PAST_DAY) -> DataFrame:
+    """Backfill the span and read one past day, restricted to orders opened that day."""
     return backfilled_store(spark, source_dir).read_past_day(day)
 
 
 def export_json_records(spark: SparkSession, source_dir: str, day: dt.date = PAST_DAY) -> DataFrame:
+    """A past day's snapshot as one JSON object per row, NULL fields kept."""
     return export.export_json_records(read_past_day(spark, source_dir, day))
 
 
@@ -335,14 +372,17 @@ def review_progress(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_comments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comment-log rows of every edit, one per sequence number."""
     return notes.append_comments(read_table(spark, source_dir, "annotations"))
 
 
 def comment_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's comments per day, newest first, with positions."""
     return notes.comment_history(append_comments(spark, source_dir))
 
 
 def newest_first(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole comment log numbered from newest to oldest."""
     return notes.newest_first(append_comments(spark, source_dir))
 
 
@@ -358,10 +398,12 @@ def _stored_day(spark: SparkSession, source_dir: str, run_date: dt.date) -> Data
 
 
 def signal_lookup_logins(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Distinct non-blank logins of the run date's stored worklist to look up."""
     return signals.signal_lookup_logins(_stored_day(spark, source_dir, run_date))
 
 
 def enrich_signal(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Both signal levels for every stored worklist row of the run date."""
     return signals.enrich_signal(
         _stored_day(spark, source_dir, run_date), read_table(spark, source_dir, "signal_responses")
     )
