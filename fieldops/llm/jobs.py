@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm import mixing, sharding, token_counts, vector_search
+from fieldops.llm import fingerprints, mixing, packing, sharding, token_counts, vector_search
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
 
@@ -44,3 +44,14 @@ def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     embeddings = spark.read.parquet(f"{source_dir}/embeddings.parquet")
     vectors = embeddings.select("vec_id", vector_search.quantise(F.col("embedding")).alias("vector"))
     return vector_search.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_documents(spark, source_dir), tokenizer_path("word_bpe_49k.json"))
+    return packing.pack_pieces(pieces)
+
+
+def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprints of every document and an edited copy, compared with each other and the next."""
+    return fingerprints.compare_with_next(_documents(spark, source_dir))
