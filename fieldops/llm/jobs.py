@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm import fingerprints, mixing, packing, sharding, token_counts, vector_search
+from fieldops.llm import (
+    fingerprints, mixing, packing, personal_data, sharding, token_counts, toxicity, vector_search,
+)
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
 
@@ -55,3 +57,37 @@ def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprints of every document and an edited copy, compared with each other and the next."""
     return fingerprints.compare_with_next(_documents(spark, source_dir))
+
+
+def grade_document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected toxicity of every document, by a model fitted on a bounded sample of the labels.
+
+    The table of labels has two grades: 0, and 1 for toxic.
+    """
+    documents = _documents(spark, source_dir)
+    return toxicity.grade_documents(documents, toxicity_model(documents, source_dir))
+
+
+def toxicity_model(documents: DataFrame, source_dir: str) -> toxicity.SeverityModel:
+    """The model that the labels of the source folder give."""
+    labels = documents.sparkSession.read.parquet(f"{source_dir}/labels.parquet")
+    return toxicity.train(documents, labels.select("doc_id", F.col("toxic").alias("grade")))
+
+
+def find_document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much personal data every document holds, and where.
+
+    ``base_sha256`` is a digest of the places of all entities of fixed format, and ``spans`` lists
+    the places of all personal data, written as ``kind:start:end`` and joined by commas.
+    """
+    found = personal_data.find_personal_data(_documents(spark, source_dir))
+    formats = personal_data.KINDS[:4]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in formats],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*formats))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
