@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.llm import (
-    fingerprints, mixing, packing, personal_data, sharding, token_counts, toxicity, vector_search,
+    fingerprints, mixing, near_duplicates, packing, personal_data, sharding, token_counts, toxicity,
+    vector_search,
 )
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -91,3 +92,8 @@ def find_document_personal_data(spark: SparkSession, source_dir: str) -> DataFra
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*formats))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def classify_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(_documents(spark, source_dir))
