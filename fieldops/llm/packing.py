@@ -35,6 +35,7 @@ from fieldops.session import checkpoint_root
 CAPACITY = 2048
 #: Words after which a worker forgets the ids it has seen.
 MEMO_WORDS = 1_000_000
+_PUNCTUATION = ".,;:!?|%&*#$()"
 #: Pieces of one length that are numbered together.
 NUMBERED_ROWS = 500_000
 
@@ -50,6 +51,16 @@ class WordIds(dict):
         if len(self) >= MEMO_WORDS:
             self.clear()
             self[""] = b""
+        if "<|" not in word:  # may be part of a special token, which must stay whole
+            # Tokens span neither line breaks nor the border of a word and its punctuation.
+            lines = word.split("\n")
+            if len(lines) > 1:
+                return b"".join([self[line] for line in lines])
+            bare = word.rstrip(_PUNCTUATION)
+            if bare and bare != word and bare[-1].isalnum():
+                return self[bare] + self[word[len(bare) :]]
+            if word.isascii() and not word.islower() and word != word.lower():
+                return self[word.lower()]
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(word) <= 64:
             self[word] = ids
@@ -67,7 +78,7 @@ def token_pieces(
     """Token ids of every document, cut to ``capacity``: ``doc_id, piece, start, length, ids_crc32``.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file, at the same path on every machine, whose
-    tokens never span a space and that drops white space.  Each document is followed by
+    tokens are lower-case words, numbers or punctuation, without white space.  Each document is followed by
     ``end_id``.  A null text counts as empty and gives one piece with that id alone.  With
     ``keep_ids``, a column ``ids`` holds the ids.  Every input row is cut by itself.
     """
