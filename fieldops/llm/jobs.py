@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.llm import (
-    fingerprints, mixing, near_duplicates, packing, personal_data, sharding, token_counts, toxicity,
+    fingerprints, mixing, near_duplicates, packing, personal_data, repeated_passages, sharding,
+    token_counts, toxicity,
     vector_search,
 )
 
@@ -97,3 +98,9 @@ def find_document_personal_data(spark: SparkSession, source_dir: str) -> DataFra
 def classify_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_classes(_documents(spark, source_dir))
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of what is left."""
+    cut = repeated_passages.cut_repeats(_documents(spark, source_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))

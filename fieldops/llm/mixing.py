@@ -99,12 +99,30 @@ def mix_sources(
     A null text has size 0.  Null sources form one source.  Rows with the same ``doc_id`` and text
     are drawn alike.  An empty table gives an empty result.  Other columns are ignored.
     """
+    return _mixed(documents, weights, share, priority, seed).drop("_key")
+
+
+def draw_mix(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5, seed: int = 7) -> DataFrame:
+    """The rows of the mix itself, with all their columns: none, one or two copies of each."""
+    copies = _mixed(documents, weights, share, None, seed).where("copies > 0").select(
+        F.col("doc_id").alias("_id"), "_key", "copies"
+    ).distinct()
+    keyed = documents.withColumn("_text_key", _text_key())
+    drawn = keyed.join(copies, (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*documents.columns)
+
+
+def _text_key() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")))
+
+
+def _mixed(documents: DataFrame, weights: Sequence[int], share: float, priority: str | None, seed: int) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     chance = F.col(priority).cast("double") if priority else F.lit(1.0)
     sized = documents.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"), chance.alias("_priority"),
+        "doc_id", "source", word_count(F.col("text")).alias("size"), chance.alias("_priority"), _text_key().alias("_key"),
         # 52 bits of a hash, off 0 and 1: the same row gets the same number in every run.
-        ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", F.md5("text")), 12) + 0.5) / float(2**52)).alias("_u"),
+        ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", _text_key()), 12) + 0.5) / float(2**52)).alias("_u"),
     ).checkpoint()
 
     targets = source_targets(sized, weights, share)
@@ -121,7 +139,7 @@ def mix_sources(
     odds = F.col("_u") / (1 - F.col("_u")) * (1 - p) / p
     drawn = (
         sized.alias("d").join(shares.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-        .select("doc_id", "d.source", "size", "source_size", "target", "_u", expected.alias("_expected"))
+        .select("doc_id", "_key", "d.source", "size", "source_size", "target", "_u", expected.alias("_expected"))
         .withColumn("_whole", F.floor("_expected"))
         # odds / (1 + odds) keeps the order of the odds and lies between 0 and 1.
         .withColumn("_rank", F.when(p > 0, odds / (1 + odds)))
@@ -147,6 +165,6 @@ def mix_sources(
     copies = (F.col("_whole") + extra.cast("long")).alias("copies")
     return (
         chosen.alias("d").join(last.alias("l"), F.col("d.source").eqNullSafe(F.col("l.source")), "left")
-        .select("doc_id", "size", "source_size", "target", copies)
+        .select("doc_id", "size", "source_size", "target", copies, "_key")
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
