@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from fieldops.session import checkpoint_root
 
 LENGTH = 100
 ANCHOR = 28
+#: Anchors with more different surroundings than this have their windows sorted by Spark.
+COMPARED_TOGETHER = 10_000
 
 
 def anchors(texts: Texts) -> dict[str, np.ndarray]:
@@ -83,6 +86,73 @@ def _ordered(documents: DataFrame) -> DataFrame:
     return number_rows(rows, [F.col("doc_id").asc_nulls_first(), F.col("text")], name="place")
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for part in slices(batches):
+        packed = pa.array([pack(t) for t in part.column("text").cast(pa.binary()).to_pylist()], pa.binary())
+        yield part.set_column(part.schema.get_field_index("text"), "text", packed)
+
+
+def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for part in slices(batches):
+        whole = pa.array([unpack(t) for t in part.column("text").to_pylist()], pa.large_binary())
+        yield part.set_column(part.schema.get_field_index("text"), "text", whole)
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes that each run of windows covers: ``anchor, place, start, text``."""
+    for part in _decompressed(batches):
+        runs = part.column("runs")
+        owner = np.repeat(np.arange(part.num_rows), np.diff(runs.offsets.to_numpy()))
+        first, last, anchor = runs.flatten().flatten()
+        texts = part.column("text").to_pylist()
+        covered = [texts[o][f : l + LENGTH] for o, f, l in zip(owner.tolist(), first.to_pylist(), last.to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [anchor, part.column("place").take(pa.array(owner)), first, pa.array(covered, pa.binary())],
+            names=["anchor", "place", "start", "text"],
+        )
+
+
+def _windows(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, place, start and hash of every window in the given surroundings."""
+    texts = Texts(part.column("text"))
+    size = np.diff(texts.offsets) - LENGTH + 1
+    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    at = np.repeat(texts.offsets[:-1], size) + within
+    anchor, place, start = (np.repeat(part.column(c).to_numpy(), size) for c in ("anchor", "place", "start"))
+    return anchor, place, start + within, texts.hash_spans(at, at + LENGTH, lower=False).view(np.int64)
+
+
+def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches):
+        columns = zip(_windows(part), (pa.int64(), pa.int64(), pa.int32(), pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["anchor", "place", "start", "window"])
+
+
+def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``place, start`` of all windows but the first of each kind; the input is sorted by anchor."""
+    held: list[pa.RecordBatch] = []
+
+    def compare(part: pa.RecordBatch) -> pa.RecordBatch:
+        anchor, place, start, window = _windows(part)
+        order = np.lexsort((start, place, window, anchor))
+        anchor, window = anchor[order], window[order]
+        again = order[1:][(anchor[1:] == anchor[:-1]) & (window[1:] == window[:-1])]
+        return pa.RecordBatch.from_arrays([pa.array(place[again]), pa.array(start[again], pa.int32())], names=["place", "start"])
+
+    for part in slices(batches):
+        last = part.column("anchor")[part.num_rows - 1]
+        # The last anchor may go on in the next slice.
+        border = int(np.searchsorted(part.column("anchor").to_numpy(), last.as_py()))
+        if border:
+            yield compare(pa.concat_batches([*held, part.slice(0, border)]))
+            held = []
+        held.append(part.slice(border))
+    if held:
+        yield compare(pa.concat_batches(held))
+
+
 def cut_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id, text, n_bytes, n_removed, n_spans`` with the repeated passages cut from each text.
 
@@ -110,38 +180,32 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     repeated = (
         found.withColumn("_turn", F.row_number().over(same))
         .withColumn("_differ", F.min("around").over(group) != F.max("around").over(group))
+        .withColumn("_rows", F.count(F.lit(1)).over(group))
         .where("_turn > 1 OR _differ")
-        .select("place", "first", "last", (F.col("_turn") > 1).alias("repeat"), "anchor")
+        .select("place", "first", "last", (F.col("_turn") > 1).alias("repeat"), "anchor", "_rows")
         .checkpoint()
     )
 
-    # Windows around the first anchor with its surroundings, where others differ in part.
-    open_runs = repeated.where("NOT repeat").groupBy("place").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
+    # Windows around the first anchor with its surroundings, where others differ in part.  Both
+    # joins with the texts read the same columns, so that Spark moves the texts only once.
+    texts = rows.select("place", "doc_id", "text").mapInArrow(_compress, "place long, doc_id long, text binary")
+    open_runs = repeated.where("NOT repeat")
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            texts = Texts(part.column("text"))
-            runs = part.column("runs")
-            owner = np.repeat(np.arange(part.num_rows), np.diff(runs.offsets.to_numpy()))
-            first, last, anchor = (c.to_numpy() for c in runs.flatten().flatten())
-            size = last - first + 1
-            within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            start = np.repeat(first, size) + within
-            owner = np.repeat(owner, size)
-            at = texts.offsets[owner] + start
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("place").take(pa.array(owner)), pa.array(start, pa.int32()), pa.array(np.repeat(anchor, size)),
-                    pa.array(texts.hash_spans(at, at + LENGTH, lower=False).view(np.int64)),
-                ],
-                names=["place", "start", "anchor", "window"],
-            )
+    def surroundings(runs: DataFrame) -> DataFrame:
+        of_text = runs.groupBy("place").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
+        return texts.join(of_text, "place").select("place", "doc_id", "text", "runs").mapInArrow(
+            _surroundings, "anchor long, place long, start int, text binary"
+        )
 
+    few = surroundings(open_runs.where(F.col("_rows") <= COMPARED_TOGETHER))
+    many = surroundings(open_runs.where(F.col("_rows") > COMPARED_TOGETHER))
     equal = Window.partitionBy("window", "anchor").orderBy("place", "start")
     later = (
-        rows.select("place", "text").join(open_runs, "place")
-        .mapInArrow(windows, "place long, start int, anchor long, window long")
-        .withColumn("_turn", F.row_number().over(equal)).where("_turn > 1")
+        few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_later_windows, "place long, start int")
+        .union(
+            many.mapInArrow(_all_windows, "anchor long, place long, start int, window long")
+            .withColumn("_turn", F.row_number().over(equal)).where("_turn > 1").select("place", "start")
+        )
         .select("place", F.col("start").alias("first"), F.col("start").alias("last"))
     )
     cuts = (
@@ -150,7 +214,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in _decompressed(batches):
             texts = Texts(part.column("text"))
             kept, removed, spans = [], [], []
             for row, ranges in enumerate(part.column("cuts")):
@@ -176,6 +240,6 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
                 names=["doc_id", "text", "n_bytes", "n_removed", "n_spans"],
             )
 
-    return rows.join(cuts, "place", "left").select("doc_id", "text", "cuts").mapInArrow(
+    return texts.join(cuts, "place", "left").select("place", "doc_id", "text", "cuts").mapInArrow(
         cut, "doc_id long, text binary, n_bytes long, n_removed long, n_spans long"
     )

@@ -62,7 +62,7 @@ class Texts:
     """
 
     def __init__(self, column: pa.Array):
-        column = pc.fill_null(column.cast(pa.large_string()), "")
+        column = pc.fill_null(column.cast(pa.large_binary()), b"")
         buffers = column.buffers()
         offsets = np.frombuffer(buffers[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
         data = np.frombuffer(buffers[2], dtype=np.uint8) if buffers[2] else np.zeros(0, np.uint8)
