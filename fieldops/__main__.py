@@ -14,12 +14,21 @@ import datetime as dt
 import inspect
 
 from fieldops import jobs
-from fieldops.plans import annotations, refresh
+from fieldops.plans import annotations, export, refresh, reports
 from fieldops.session import build_session
 from fieldops.sources.store import SnapshotStore
 from fieldops.sources.warehouse import load_sources, read_table
 
 STORE_JOBS = ("refresh_day", "refresh_all_days", "annotate")
+#: Jobs that only read a store: with --store, they read that one instead of building their own.
+READING_JOBS = {
+    "read_current_day": lambda store, day: store.read_current_day(day),
+    "read_past_day": lambda store, day: store.read_past_day(day),
+    "export_json_records": lambda store, day: export.export_json_records(store.read_past_day(day)),
+    "comment_history": lambda store, day: annotations.comment_history(store.comment_log()),
+    "newest_first": lambda store, day: annotations.newest_first(store.comment_log()),
+    "review_progress": lambda store, day: reports.review_progress(store.worklist()),
+}
 
 
 def _job_names() -> list[str]:
@@ -44,8 +53,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
     args = parser.parse_args(argv)
 
+    if args.store and args.job not in (*STORE_JOBS, *READING_JOBS):
+        parser.error(f"{args.job} doesn't use a store")
+
     spark = build_session(args.master)
-    if args.store and args.job in STORE_JOBS:
+    if args.store and args.job in READING_JOBS:
+        result = READING_JOBS[args.job](SnapshotStore(spark, args.store), args.run_date)
+    elif args.store and args.job in STORE_JOBS:
         store = SnapshotStore(spark, args.store)
         sources = load_sources(spark, args.source_dir)
         if args.job == "refresh_day":

@@ -78,16 +78,24 @@ def parse_reply(status: object, body: object) -> tuple[str | None, str | None]:
         return failed
     try:
         doc = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_reject)
-    except (ValueError, TypeError):
+    except (ValueError, TypeError, RecursionError):  # the last for very deep nesting
         return failed
     if not isinstance(doc, dict):
         return failed
     result = doc.get("result")
     if not isinstance(result, dict):
         return failed
-    return tuple(
-        _render(result[key]) if key in result else NOT_AVAILABLE for key in SIGNAL_FIELDS
-    )
+    try:
+        return tuple(
+            _storable(_render(result[key])) if key in result else NOT_AVAILABLE for key in SIGNAL_FIELDS
+        )
+    except RecursionError:
+        return failed
+
+
+def _storable(text: str | None) -> str | None:
+    """The text with halves of character pairs, which UTF-8 can't hold, marked as unknown."""
+    return text and text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 @F.pandas_udf(REPLY_SCHEMA)

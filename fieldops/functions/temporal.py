@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_SECOND = 1_000_000
 
-# Time of day of an opening timestamp: 24-hour clock, three fraction digits, truncated.
-DEFAULT_TIME_PATTERN = "HH:mm:ss.SSS"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -26,17 +23,24 @@ def opened_date(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
-def opened_time(ts: Column | str, pattern: str = DEFAULT_TIME_PATTERN) -> Column:
+def _written(ts: Column | str) -> Column:
+    """A wall-clock timestamp as ``yyyy-MM-dd HH:mm:ss.ffffff``.
+
+    ``date_format`` would go through the session time zone, where some wall-clock times don't exist.
+    """
+    text = _col(ts).cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
+def opened_time(ts: Column | str) -> Column:
     """Time of day of a wall-clock timestamp as text (``08:05:00.120999`` -> ``08:05:00.120``)."""
-    return F.date_format(_col(ts), pattern)
+    return F.substring(_written(ts), 12, 12)
 
 
 def timestamp_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, then ``.`` and six fraction digits only when the fraction is not zero."""
-    c = _col(ts)
-    whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.date_format(c, "SSSSSS")
-    return F.when(fraction == F.lit("000000"), whole).otherwise(F.concat(whole, F.lit("."), fraction))
+    text = _written(ts)
+    return F.when(F.endswith(text, F.lit(".000000")), F.substring(text, 1, 19)).otherwise(text)
 
 
 def _floor_to(micros: Column, unit: int) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldops.functions.codes import int_code_text
 from fieldops.functions.logins import is_blank
@@ -25,7 +26,7 @@ from fieldops.plans import annotations as notes
 from fieldops.plans import changes, export, quality, refresh, reports, signals, worklist
 from fieldops.session import scratch_path
 from fieldops.sources.store import SnapshotStore
-from fieldops.sources.warehouse import Sources, load_sources, read_table
+from fieldops.sources.warehouse import Sources, load_sources, read_table, table_path
 from fieldops.streaming.annotation_feed import start_annotation_feed
 from fieldops.streaming.refresh_stream import start_refresh_stream
 
@@ -424,7 +425,9 @@ def repeat_repairs(
     suffix: str = LOGIN_SUFFIX,
 ) -> DataFrame:
     """Repair orders of the span whose subscriber had repair orders in the 30 days before."""
-    return reports.repeat_repairs(worklist_by_day(spark, source_dir, first, last, suffix))
+    earlier = first - dt.timedelta(days=30)
+    found = reports.repeat_repairs(worklist_by_day(spark, source_dir, earlier, last, suffix), 30)
+    return found.where(F.col("data_abertura_os") >= F.lit(first))
 
 
 # -- streams --------------------------------------------------------------------------------
@@ -433,11 +436,10 @@ def repeat_repairs(
 def stream_refresh(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the order-change stream to the end of its input into a new store; return the store."""
     store = new_store(spark)
-    sources = _sources(spark, source_dir)
     query = start_refresh_stream(
-        spark, source_dir, sources, store,
+        spark, table_path(source_dir, "order_changes"), lambda: _sources(spark, source_dir), store,
         scratch_path(spark, "fieldops-refresh-stream"), LOGIN_SUFFIX,
-        max_files_per_trigger=max_files_per_trigger, file_pattern="order_changes.parquet",
+        max_files_per_trigger=max_files_per_trigger,
     )
     query.awaitTermination()
     if query.exception():
@@ -449,8 +451,7 @@ def stream_annotation_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill the span, run the edit stream to the end of its input, and return the feed."""
     store = backfilled_store(spark, source_dir)
     query = start_annotation_feed(
-        spark, source_dir, store, scratch_path(spark, "fieldops-feed-stream"),
-        file_pattern="annotations.parquet",
+        spark, table_path(source_dir, "annotations"), store, scratch_path(spark, "fieldops-feed-stream"),
     )
     query.awaitTermination()
     if query.exception():

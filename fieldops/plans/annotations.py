@@ -88,11 +88,21 @@ def annotate(store: SnapshotStore, edits: DataFrame) -> None:
 def annotate_unique(store: SnapshotStore, rows: DataFrame) -> None:
     """``annotate`` for edits already reduced by ``edit_rows`` (one row per ``seq``)."""
     _log(store, rows)
-    winners = _winners(rows)
+    winners = _newest_logged(store, _winners(rows))
     current = store.table_days("worklist", store.days_in(winners))
     store.write_days(apply_annotations(current, winners))
 
 
+def _newest_logged(store: SnapshotStore, winners: DataFrame) -> DataFrame:
+    """The winners that no later edit of the same day and order in the comment log outdates.
+
+    An older batch that is delivered again so leaves newer annotations alone.
+    """
+    log = store.table_days("comment_log", store.days_in(winners))
+    newest = log.groupBy("snapshot_date", "ordem_servico").agg(F.max("id").alias("_newest"))
+    return winners.join(newest, ["snapshot_date", "ordem_servico"]).where(F.col("seq") >= F.col("_newest")).drop("_newest")
+
+
 def apply_day_edits(store: SnapshotStore, edits: DataFrame, day: dt.date) -> None:
     """Apply only the edits made on ``day`` to that day's worklist."""
     annotate(store, edits.where(utc_date("event_ts") == F.lit(day)))

@@ -46,12 +46,6 @@ def _check_schema(table: str, actual: T.StructType, declared: T.StructType, file
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
-# Locations already checked against their declared schema, per Spark application.  Checking
-# infers the stored schema (a footer-reading job); later reads of a checked location use the
-# declared schema directly, where a column stored with another type still fails the read.
-_CHECKED: set[tuple[str, str, str, str]] = set()
-
-
 def scan_source(
     spark: SparkSession,
     table: str,
@@ -74,10 +68,7 @@ def scan_source(
         df = reader.load()
         _check_schema(table, df.schema, declared, files=False)
         return df.select(*[f.name for f in declared.fields])
-    key = (spark.conf.get("spark.app.id", ""), table, fmt, location)
-    if key not in _CHECKED:
-        _check_schema(table, reader.load(location).schema, declared)
-        _CHECKED.add(key)
+    _check_schema(table, reader.load(location).schema, declared)
     return reader.schema(declared).load(location)
 
 
@@ -106,6 +97,15 @@ def table_path(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table}.parquet")
 
 
+def stream_location(path: str) -> str:
+    """A pattern that only ``path`` matches, be it a file or a folder.
+
+    A file stream takes a plain path for a folder, and fails on a table that is a single file.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Declared-schema read of ``<source_dir>/<table>.parquet``."""
     return scan_source(spark, table, table_path(source_dir, table))

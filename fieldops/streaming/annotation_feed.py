@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldops.plans.annotations import annotate_unique, unique_edits
 from fieldops.schemas import FEED_SCHEMA, SOURCE_SCHEMAS
 from fieldops.sources.store import SnapshotStore
+from fieldops.sources.warehouse import stream_location
 
 
 def merge_edits(edits: DataFrame, store: SnapshotStore) -> None:
@@ -37,20 +38,14 @@ def start_annotation_feed(
     checkpoint_location: str,
     *,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over the Parquet files of edits in the folder ``edits_path``.
-
-    ``file_pattern`` restricts the files read (a glob on file names).
-    """
+    """Start the stream over the edits at ``edits_path``, a Parquet file or folder."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS["annotations"])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     writer = (
-        reader.parquet(edits_path)
+        reader.parquet(stream_location(edits_path))
         .writeStream.foreachBatch(lambda batch, _epoch: merge_edits(batch, store))
         .option("checkpointLocation", checkpoint_location)
     )

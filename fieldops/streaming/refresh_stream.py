@@ -15,6 +15,8 @@ result is unchanged.  Run one writer per store.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,7 @@ from fieldops.plans.refresh import merge_days, stored_rows, validated
 from fieldops.plans.worklist import repair_rows
 from fieldops.schemas import SOURCE_SCHEMAS
 from fieldops.sources.store import SnapshotStore
-from fieldops.sources.warehouse import Sources
+from fieldops.sources.warehouse import Sources, stream_location
 
 
 def merge_changes(changes: DataFrame, sources: Sources, store: SnapshotStore, suffix: str) -> None:
@@ -62,27 +64,25 @@ def merge_changes(changes: DataFrame, sources: Sources, store: SnapshotStore, su
 def start_refresh_stream(
     spark: SparkSession,
     changes_path: str,
-    sources: Sources,
+    sources: Callable[[], Sources],
     store: SnapshotStore,
     checkpoint_location: str,
     suffix: str,
     *,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over the Parquet files of order changes in the folder ``changes_path``.
+    """Start the stream over the order changes at ``changes_path``, a Parquet file or folder.
 
-    ``file_pattern`` restricts the files read (a glob on file names).
+    ``sources`` is called for every batch, so tickets and plans that land while the stream runs are
+    found by the orders that come after them.
     """
     reader = spark.readStream.schema(SOURCE_SCHEMAS["order_changes"])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(changes_path)
+    stream = reader.parquet(stream_location(changes_path))
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, _epoch: merge_changes(batch, sources, store, suffix))
+        stream.writeStream.foreachBatch(lambda batch, _epoch: merge_changes(batch, sources(), store, suffix))
         .option("checkpointLocation", checkpoint_location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -33,3 +33,25 @@ def test_ranking_is_an_aggregation_not_a_window(spark, data_root):
     plan = _plan(jobs.plan_golden_record(spark, os.path.join(data_root, "sf0.01")))
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+def test_repeat_repairs_looks_back_before_the_span(spark, data_root):
+    import datetime as dt
+
+    from fieldops import jobs
+
+    source, first = f"{data_root}/sf0.01", dt.date(2024, 1, 20)
+    whole = [tuple(r) for r in jobs.repeat_repairs(spark, source).collect() if r.data_abertura_os >= first]
+    assert whole and sorted(whole) == sorted(tuple(r) for r in jobs.repeat_repairs(spark, source, first=first).collect())
+
+
+def test_opening_time_ignores_the_session_time_zone(spark):
+    from fieldops.functions.temporal import opened_time, timestamp_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:  # clocks went forward at that midnight
+        row = spark.sql("SELECT timestamp_ntz'2018-11-04 00:30:00.5' AS t").select(opened_time("t"), timestamp_text("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("00:30:00.500", "2018-11-04 00:30:00.500000")

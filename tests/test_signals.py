@@ -87,3 +87,15 @@ def test_signal_health_by_region(spark):
     assert got["R1"].median_onu_rx == statistics.median_low([-20.5, -22.0])
     assert (got[None].orders, got[None].with_signal) == (1, 0)
     assert got["R2"].median_olt_rx == -25.5
+
+
+def test_odd_replies_do_not_fail_the_job(spark):
+    """The replies are made up: very deep nesting, half a character pair, and a plain one."""
+    from fieldops.functions.signal import parse_signal_reply
+
+    deep = '{"result": {"onu_rx": ' + "[" * 200_000 + "]" * 200_000 + "}}"
+    half = '{"result": {"onu_rx": "a\\ud800", "olt_rx": -20.50}}'
+    rows = spark.createDataFrame([(0, deep), (1, half), (2, '{"result": {"onu_rx": 1.0}}')], "n int, body string")
+    status = rows.selectExpr("n", "200 AS status", "body")
+    got = {r.n: tuple(r.x) for r in status.select("n", parse_signal_reply("status", "body").alias("x")).collect()}
+    assert got == {0: ("N/A", "N/A"), 1: ("a\ufffd", "-20.50"), 2: ("1.0", "N/A")}

@@ -73,7 +73,7 @@ def snapshot(store):
 
 
 def run_stream(spark, folder, store, checkpoint, dims):
-    query = start_refresh_stream(spark, folder, dims, store, checkpoint, SUFFIX, max_files_per_trigger=1)
+    query = start_refresh_stream(spark, folder, lambda: dims, store, checkpoint, SUFFIX, max_files_per_trigger=1)
     query.awaitTermination()
     assert query.exception() is None
 
@@ -163,3 +163,35 @@ def test_feed_is_readable_as_a_stream(spark, tmp_path):
     consumer.awaitTermination()
     seen = sorted(r.seq for r in spark.table("feed_consumer").collect())
     assert seen == [1, 2, 3]
+
+
+def test_older_edits_delivered_again_change_nothing(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    refresh_day(dimensions(spark), store, RUN, SUFFIX)
+    schema = store.worklist().schema
+    so = "A"
+    row = dict.fromkeys(schema.names) | {"so": so, "snapshot_date": RUN}
+    store.write_day(spark.createDataFrame([row], schema))
+    made = dt.datetime(2024, 1, 15, 12, tzinfo=UTC)
+    edit = lambda seq, text: {"seq": seq, "event_ts": made, "ordem_servico": so, "comentario": text, "analisado": True, "usuario": "ana"}
+    old, new = table(spark, "annotations", [edit(1, "old")]), table(spark, "annotations", [edit(2, "new")])
+    for batch in (old, new, old):
+        notes.annotate(store, batch)
+    assert [r.comentario for r in store.read_day(RUN).collect()] == ["new"]
+
+
+def test_stream_jobs_read_tables_of_several_files(spark, data_root, tmp_path):
+    from fieldops import jobs
+
+    source = os.path.join(data_root, "sf0.001")
+    split = tmp_path / "split"
+    split.mkdir()
+    for name in os.listdir(source):
+        if name not in ("order_changes.parquet", "annotations.parquet"):
+            os.symlink(os.path.join(source, name), split / name)
+    jobs.read_table(spark, source, "order_changes").repartition(2).write.parquet(str(split / "order_changes.parquet"))
+    jobs.read_table(spark, source, "annotations").repartition(2).write.parquet(str(split / "annotations.parquet"))
+    rows = sorted(r.so for r in jobs.stream_refresh(spark, source).collect())
+    assert rows and rows == sorted(r.so for r in jobs.stream_refresh(spark, str(split)).collect())
+    edits = sorted(r.seq for r in jobs.stream_annotation_feed(spark, source).collect())
+    assert edits and edits == sorted(r.seq for r in jobs.stream_annotation_feed(spark, str(split)).collect())
