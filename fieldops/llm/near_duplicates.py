@@ -6,7 +6,9 @@ sketch of a text takes the least few labelled runs *in text order*; two texts ag
 if they share those runs and their order, which follows edit similarity.
 
 Texts that agree in a sketch are candidates.  Each is compared with the least text of its bucket,
-never with all others there.  Candidates are aligned: the similarity of two texts is the number of
+never with all others there.  Where a bucket then still holds several classes, its texts are put in
+finer buckets, of texts that agree in two sketches, each led by another text: texts that are similar
+to each other, but not to the least one, meet there.  Candidates are aligned: the similarity of two texts is the number of
 labelled runs they have in common, in the same order, divided by all that they have.
 """
 
@@ -28,6 +30,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 RUNS_IN_SKETCH = 3
+#: A finer bucket joins each sketch with those that come so many places later.
+FINER_STEPS = (1, 2, 5)
 #: Members of a bucket's comparison that one task reads along with a copy of the least text.
 MEMBERS_TOGETHER = 1_000
 
@@ -159,6 +163,42 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sent.mapInArrow(align, "a string, b string").distinct()
 
 
+def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose texts are in different classes."""
+    named = pairs
+    for end in ("a", "b"):
+        name = classes.select(F.col("id").alias(end), F.col("component").alias(f"_{end}"))
+        named = named.join(name, end, "left").withColumn(f"_{end}", F.coalesce(f"_{end}", end))
+    return named.where("_a <> _b").select("a", "b")
+
+
+def _finer_pairs(pairs: DataFrame, classes: DataFrame, sketched: DataFrame) -> DataFrame:
+    """New pairs of texts from different classes that agree in two sketches.
+
+    Only texts are taken whose bucket was led by a text unlike some of its members.  In every finer
+    bucket, a text chosen by hash is paired with the members of other classes.
+    """
+    leaders = _apart(pairs, classes).select("a").distinct()
+    crowded = pairs.join(leaders, "a", "left_semi")
+    keys = crowded.select(F.col("a").alias("key")).union(crowded.select(F.col("b").alias("key"))).distinct()
+    finer = F.array(*[
+        F.xxhash64(F.col("sketches")[i], F.col("sketches")[(i + step) % SKETCHES])
+        for step in FINER_STEPS for i in range(SKETCHES)
+    ])
+    names = classes.select(F.col("id").alias("key"), "component")
+    members = sketched.join(keys, "key").join(names, "key", "left").select(
+        "key", F.coalesce("component", "key").alias("class"), F.explode(finer).alias("bucket")
+    )
+    mixed = members.groupBy("bucket").agg(
+        F.min(F.struct(F.xxhash64("bucket", "key").alias("order"), "key", "class")).alias("leader"),
+        F.min("class").alias("_first"), F.max("class").alias("_last"),
+    ).where("_first <> _last").select("bucket", "leader")
+    found = members.join(mixed, "bucket").where(F.col("class") != F.col("leader.class")).select(
+        F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")
+    )
+    return found.distinct().join(pairs, ["a", "b"], "left_anti")
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """``doc_id, class_id, class_size, kept`` for every row.
 
@@ -198,11 +238,11 @@ def _classes(documents: DataFrame) -> DataFrame:
     first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = _verified(first, texts).checkpoint()
     classes = connected_components(links)
-    named = pairs.join(first, ["a", "b"], "left_anti")
-    for end in ("a", "b"):
-        name = classes.select(F.col("id").alias(end), F.col("component").alias(f"_{end}"))
-        named = named.join(name, end, "left").withColumn(f"_{end}", F.coalesce(f"_{end}", end))
-    links = links.union(_verified(named.where("_a <> _b").select("a", "b"), texts)).checkpoint()
+    others = pairs.join(first, ["a", "b"], "left_anti")
+    links = links.union(_verified(_apart(others, classes), texts)).checkpoint()
+    classes = connected_components(links)
+    finer = _finer_pairs(pairs, classes, distinct).checkpoint()
+    links = links.union(_verified(finer, texts)).checkpoint()
     classes = connected_components(links)
 
     rows = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +130,31 @@ def test_near_duplicates_share_a_class(documents, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_with_a_common_passage_equal_brute_force(spark):
+    """Unlike texts that share half their words fill the same buckets; no class may be lost there."""
+    rng = np.random.default_rng(4)
+    texts = []
+    for _ in range(60):
+        base = [*WORDS[:90], *rng.choice(WORDS[90:], 60)]
+        for _ in range(3):
+            words = list(base)
+            words[rng.integers(150)] = "changed"
+            texts.append(" ".join(words))
+    runs = []
+    for text in texts:
+        words, seen = text.split(), Counter()
+        found = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        runs.append({(run, seen.update([run]) or seen[run]) for run in found})
+    classes = list(range(len(texts)))
+    for i, a in enumerate(runs):
+        for j, b in enumerate(runs[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and classes[i] != classes[j]:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    got = near_duplicates.near_duplicate_classes(_documents(spark, [(i, t, "a") for i, t in enumerate(texts)]))
+    assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(classes))
+
+
 def test_repeated_passages_equal_brute_force(spark, documents, empty, rows):
     got = repeated_passages.cut_repeats(documents).collect()
     seen, want = set(), []
