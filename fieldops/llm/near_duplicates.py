@@ -227,12 +227,13 @@ def _classes(documents: DataFrame) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(F.min("key").alias("a"), F.max("key").alias("_last")).where("a <> _last")
     pairs = buckets.join(shared, "bucket").where("key <> a").select("a", F.col("key").alias("b")).distinct().checkpoint()
 
-    # The texts that stand for their copies: the row with the least id.
+    # The texts that stand for their copies: the row with the least id.  They are kept, as the
+    # comparisons below read them three times; the whole corpus is shuffled only here.
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
     chosen = wanted.join(distinct.select("key", "first_id"), "key").select(F.col("key").alias("_key"), "first_id")
     texts = keyed.join(
         chosen, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"
-    ).select("key", "text")
+    ).select("key", "text").checkpoint()
 
     # Most texts join their class with their first partner; only pairs still apart are tried then.
     first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
