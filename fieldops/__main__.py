@@ -28,6 +28,7 @@ READING_JOBS = {
     "comment_history": lambda store, day: annotations.comment_history(store.comment_log()),
     "newest_first": lambda store, day: annotations.newest_first(store.comment_log()),
     "review_progress": lambda store, day: reports.review_progress(store.worklist()),
+    "unreviewed_backlog": lambda store, day: reports.unreviewed_backlog(store.worklist(), day),
 }
 
 
@@ -75,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
         fn = getattr(jobs, args.job)
         params = inspect.signature(fn).parameters
         options = {"run_date": args.run_date, "today": args.run_date, "day": args.run_date,
-                   "first": args.first, "last": args.last, "suffix": args.suffix}
+                   "as_of": args.run_date, "first": args.first, "last": args.last, "suffix": args.suffix}
         result = fn(spark, args.source_dir, **{k: v for k, v in options.items() if k in params})
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

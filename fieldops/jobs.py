@@ -430,6 +430,24 @@ def repeat_repairs(
     return found.where(F.col("data_abertura_os") >= F.lit(first))
 
 
+def technician_workload(
+    spark: SparkSession,
+    source_dir: str,
+    first: dt.date = SPAN_FIRST,
+    last: dt.date = SPAN_LAST,
+    suffix: str = LOGIN_SUFFIX,
+) -> DataFrame:
+    """Repair orders of the span per day, contractor and technician, and how many are finished."""
+    return reports.technician_workload(worklist_by_day(spark, source_dir, first, last, suffix))
+
+
+def unreviewed_backlog(
+    spark: SparkSession, source_dir: str, as_of: dt.date = SPAN_LAST, days: int = 7
+) -> DataFrame:
+    """Backfill the span, apply every edit, and list the orders that still wait for a review."""
+    return reports.unreviewed_backlog(annotate(spark, source_dir), as_of, days)
+
+
 # -- streams --------------------------------------------------------------------------------
 
 
@@ -457,3 +475,10 @@ def stream_annotation_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     if query.exception():
         raise query.exception()
     return store.feed()
+
+
+def outdated_snapshot_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the order-change stream and list stored orders that have since moved on in the source."""
+    return reports.outdated_snapshot_orders(
+        stream_refresh(spark, source_dir), latest_order_state(spark, source_dir)
+    )

@@ -1,11 +1,14 @@
-"""Reports over the snapshot store for the people who supervise the analysts."""
+"""Reports over the worklist and its snapshots for the people who supervise analysts and crews."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.logins import is_blank
+from fieldops.operators.sequencing import number_rows
 
 
 def review_progress(worklist: DataFrame) -> DataFrame:
@@ -71,3 +74,56 @@ def repeat_repairs(worklist: DataFrame, window_days: int = 30) -> DataFrame:
         "so", F.col("login").alias("final_login"), F.col("day").alias("data_abertura_os"),
         F.col("prior_repairs").cast("bigint").alias("prior_repairs"),
     )
+
+
+def technician_workload(worklist: DataFrame) -> DataFrame:
+    """Per run date, contractor and technician: distinct repair orders, and how many are finished.
+
+    ``worklist`` holds worklist rows with their ``run_date``, repeats allowed.  An order counts as
+    finished if any of its rows in the group has a finishing time.  A missing contractor or
+    technician is a group of its own.  Rows are first reduced to one per order, then counted; both
+    steps combine on the map side, so a large crew is never gathered into one task.
+    """
+    crew = ("run_date", "empresa", "tecnico")
+    orders = worklist.groupBy(*crew, "so").agg(F.count("data_finalizacao_os").alias("_finishes"))
+    return orders.groupBy(*crew).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("_finishes") > 0).alias("finished")
+    )
+
+
+def unreviewed_backlog(worklist: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
+    """Stored orders not reviewed ``days`` days or more after their snapshot day, oldest first.
+
+    An order is reviewed only if its flag is true; a comment alone does not count.  ``position``
+    numbers the whole result by snapshot day, then order number.
+    """
+    waiting = worklist.where(
+        ~F.coalesce("analisado", F.lit(False)) & (F.col("snapshot_date") <= F.lit(as_of - dt.timedelta(days=days)))
+    ).select(
+        "snapshot_date", "so", F.date_diff(F.lit(as_of), "snapshot_date").alias("days_waiting"),
+        "Regional", "empresa", "tecnico", "comentario", "usuario",
+    )
+    numbered = number_rows(waiting, [F.col("snapshot_date").asc(), F.col("so").asc()])
+    return numbered.select("position", *waiting.columns)
+
+
+def outdated_snapshot_orders(worklist: DataFrame, current: DataFrame) -> DataFrame:
+    """Stored orders whose status or finishing time is no longer that of the order's current state.
+
+    ``current`` holds the most recently observed change of each order.  A missing value equals a
+    missing value and differs from any other.
+    """
+    stored = worklist.select(
+        "snapshot_date", "so",
+        F.col("status_os").alias("stored_status"), F.col("data_finalizacao_os").alias("stored_finish"),
+    )
+    now = current.select(
+        "so", F.col("status_os").alias("current_status"), F.col("data_finalizacao_os").alias("current_finish"),
+        "observed_at",
+    )
+    same = F.col("stored_status").eqNullSafe(F.col("current_status")) & F.col("stored_finish").eqNullSafe(
+        F.col("current_finish")
+    )
+    return stored.join(now, "so").where(~same).select(
+        "snapshot_date", "so", "stored_status", "current_status", "stored_finish", "current_finish", "observed_at"
+    )
