@@ -172,14 +172,13 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return named.where("_a <> _b").select("a", "b")
 
 
-def _finer_pairs(pairs: DataFrame, classes: DataFrame, sketched: DataFrame) -> DataFrame:
+def _finer_pairs(pairs: DataFrame, apart: DataFrame, classes: DataFrame, sketched: DataFrame) -> DataFrame:
     """New pairs of texts from different classes that agree in two sketches.
 
-    Only texts are taken whose bucket was led by a text unlike some of its members.  In every finer
+    Only texts are taken whose bucket is led by a text that has a pair in ``apart``.  In every finer
     bucket, a text chosen by hash is paired with the members of other classes.
     """
-    leaders = _apart(pairs, classes).select("a").distinct()
-    crowded = pairs.join(leaders, "a", "left_semi")
+    crowded = pairs.join(apart, "a", "left_semi")
     keys = crowded.select(F.col("a").alias("key")).union(crowded.select(F.col("b").alias("key"))).distinct()
     finer = F.array(*[
         F.xxhash64(F.col("sketches")[i], F.col("sketches")[(i + step) % SKETCHES])
@@ -228,7 +227,7 @@ def _classes(documents: DataFrame) -> DataFrame:
     pairs = buckets.join(shared, "bucket").where("key <> a").select("a", F.col("key").alias("b")).distinct().checkpoint()
 
     # The texts that stand for their copies: the row with the least id.  They are kept, as the
-    # comparisons below read them three times; the whole corpus is shuffled only here.
+    # comparisons below read them twice; the whole corpus is shuffled only here.
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
     chosen = wanted.join(distinct.select("key", "first_id"), "key").select(F.col("key").alias("_key"), "first_id")
     texts = keyed.join(
@@ -239,11 +238,9 @@ def _classes(documents: DataFrame) -> DataFrame:
     first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = _verified(first, texts).checkpoint()
     classes = connected_components(links)
-    others = pairs.join(first, ["a", "b"], "left_anti")
-    links = links.union(_verified(_apart(others, classes), texts)).checkpoint()
-    classes = connected_components(links)
-    finer = _finer_pairs(pairs, classes, distinct).checkpoint()
-    links = links.union(_verified(finer, texts)).checkpoint()
+    apart = _apart(pairs, classes).checkpoint()
+    untried = apart.join(first, ["a", "b"], "left_anti").union(_finer_pairs(pairs, apart, classes, distinct))
+    links = links.union(_verified(untried.checkpoint(), texts)).checkpoint()
     classes = connected_components(links)
 
     rows = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
