@@ -24,8 +24,8 @@ PROSPECT_SYSTEM = 1
 def opened_between(orders: DataFrame, first: dt.date, last: dt.date, column: str = "data_abertura_os") -> DataFrame:
     """Orders whose wall-clock opening time falls on a day from ``first`` to ``last``.
 
-    Written as a half-open timestamp range so that the Parquet scan receives it as a pushed
-    filter and skips row groups by their statistics.  The bounds are dates cast to wall-clock
+    Written as a half-open timestamp range, which reaches the Parquet scan as a pushed filter;
+    Parquet doesn't skip row groups by wall-clock timestamps.  The bounds are dates cast to wall-clock
     midnights, so the session time zone never shifts them.
     """
     start = F.lit(first).cast("timestamp_ntz")
