@@ -9,7 +9,7 @@ times multiplies the row n times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.functions.logins import synthesize_login
@@ -22,6 +22,9 @@ ORDER_COLUMNS = (
     "descricao_regiao", "cidade", "data_agendamento", "data_abertura_os", "data_finalizacao_os",
 )
 
+#: Number of join keys that rows without a contract id are dealt over.
+SPARE_KEYS = 10_000
+
 
 def ticket_rows(tickets: DataFrame) -> DataFrame:
     """Ticket rows keyed by ticket number, with the columns both ticket joins need.
@@ -51,6 +54,16 @@ def join_ticket(orders: DataFrame, tickets: DataFrame, carry: tuple[str, ...] =
     )
 
 
+def contract_key(pairs: DataFrame) -> Column:
+    """The contract id as a text join key; rows without one get a spare key that matches nothing.
+
+    The spare keys differ by order, so any share of rows without a contract is dealt over many
+    partitions.  All contract joins use this same expression and so keep its partitioning.
+    """
+    spare = F.concat(F.lit("none-"), F.pmod(F.hash(pairs["so"]), F.lit(SPARE_KEYS)).cast("string"))
+    return F.coalesce(pairs["id_cliente_contrato"].cast("string"), spare)
+
+
 def _branch_layout(df: DataFrame, carry: tuple[str, ...]) -> DataFrame:
     return df.select(
         "so", "numero_protocolo", "id_cliente_contrato", "tecnico", "empresa", "descricao",
@@ -78,7 +91,7 @@ def join_current_plan(pairs: DataFrame, plans: DataFrame, carry: tuple[str, ...]
     """Subscriber branch: version-3 pairs with login and location of the contract's current rows."""
     v3 = route_by_version(pairs, SUBSCRIBER_SYSTEM)
     cur = current_plan_rows(plans)
-    joined = v3.join(cur, F.col("id_cliente_contrato") == F.col("_plan_id_planos_usuarios"), "left")
+    joined = v3.join(cur, contract_key(v3) == cur["_plan_id_planos_usuarios"].cast("string"), "left")
     located = joined.select(
         *v3.columns,
         *[F.col(f"_plan_{c}").alias(c) for c in ("id_cto", "cto_latitude", "cto_longitude", "login")],
@@ -95,7 +108,7 @@ def join_prospect_plan(pairs: DataFrame, prospects: DataFrame, carry: tuple[str,
         F.col("latitude_cto").alias("cto_latitude"),
         F.col("longitude_cto").alias("cto_longitude"),
     )
-    joined = v1.join(p, v1["id_cliente_contrato"] == p["_prospect_id"], "left").withColumn(
+    joined = v1.join(p, contract_key(v1) == p["_prospect_id"].cast("string"), "left").withColumn(
         "login", F.lit(None).cast("string")
     )
     return _branch_layout(joined, carry)
@@ -118,7 +131,7 @@ def resolve_login(
         F.col("id_prospeccao_plano").alias("_account_contract"),
         synthesize_login("id_adm", suffix).alias("_account_login"),
     )
-    cond = (base["id_cliente_contrato"] == a["_account_contract"]) & (
+    cond = (contract_key(base) == a["_account_contract"].cast("string")) & (
         base["adminversion"] == F.lit(PROSPECT_SYSTEM)
     )
     joined = base.join(a, cond, "left")
@@ -130,7 +143,7 @@ def resolve_login(
 def join_secondary_login(resolved: DataFrame, plans: DataFrame, suffix: str) -> DataFrame:
     """Add ``final_login_2`` from the current plan rows of the contract id, whatever the version."""
     cur = current_plan_rows(plans)
-    joined = resolved.join(cur, F.col("id_cliente_contrato") == F.col("_plan_id_planos_usuarios"), "left")
+    joined = resolved.join(cur, contract_key(resolved) == cur["_plan_id_planos_usuarios"].cast("string"), "left")
     return joined.select(
         *resolved.columns, synthesize_login("_plan_id_adm", suffix).alias("final_login_2")
     )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldops.operators import ranking
 from fieldops.plans.refresh import stored_rows
-from fieldops.plans.worklist import repair_worklist, worklist_columns
+from fieldops.plans.worklist import repair_worklist, resolved_rows, worklist_columns
 from tests.builders import sources
 
 RUN = dt.date(2024, 1, 15)
@@ -260,3 +262,23 @@ def test_golden_record_with_a_hot_login_matches_brute_force(spark):
         want[login] = (best["hostname"] if best["hostname"] is not None else back["hostname"],
                        best["dslam_projeto"] if best["dslam_projeto"] is not None else back["dslam_projeto"])
     assert got == want
+
+
+def test_orders_without_contract_are_dealt_over_all_partitions(spark):
+    orders = [order(f"S{i}", f"P{i}") for i in range(400)]
+    tickets = [
+        {"numero_protocolo": f"P{i}", "id_cliente_contrato": i if i % 2 else None, "adminversion": 3}
+        for i in range(400)
+    ]
+    tables = sources(spark, service_orders=orders, tickets=tickets, subscriber_plans=[plan(i, f"u{i}") for i in range(400)])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = resolved_rows(tables, SUFFIX).select("so", "final_login", F.spark_partition_id().alias("part")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.so: r.final_login for r in rows} == {f"S{i}": f"u{i}" if i % 2 else None for i in range(400)}
+    assert max(Counter(r.part for r in rows).values()) < 100
