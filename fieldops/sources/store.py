@@ -9,8 +9,8 @@ Layout under the store folder (one partition per ``snapshot_date``)::
     change_marks/  for each stored row, the order change that produced it (stream refresh)
 
 Writes replace whole days with dynamic partition overwrite: only the days present in the
-written DataFrame are replaced and every other day is left untouched.  Readers filter on
-``snapshot_date``, which prunes partitions at planning time.  A dynamic overwrite stages its
+written DataFrame are replaced and every other day is left untouched.  Readers of single days
+open only the folders of those days.  A dynamic overwrite stages its
 output and swaps the days in at job commit, so a job may read the days it replaces; tasks that
 are lost and re-run still read the old files.  The store allows one writer at a time.
 """
@@ -33,6 +33,7 @@ from fieldops.schemas import (
     FEED_SCHEMA,
     STORED_WORKLIST_SCHEMA,
 )
+from fieldops.session import checkpoint_root
 
 TABLES: dict[str, T.StructType] = {
     "worklist": STORED_WORKLIST_SCHEMA,
@@ -42,6 +43,9 @@ TABLES: dict[str, T.StructType] = {
     "change_marks": CHANGE_MARK_SCHEMA,
 }
 
+#: Worklist rows that one file of a day holds, about.
+ROWS_PER_FILE = 1_000_000
+
 
 class MissingDay(LookupError):
     """The requested snapshot day was never opened."""
@@ -61,9 +65,12 @@ class SnapshotStore:
 
     def table(self, name: str) -> DataFrame:
         """All rows of a stored table with its fixed schema; empty if nothing was written yet."""
+        return self._read(name, self.path(name))
+
+    def _read(self, name: str, location: str) -> DataFrame:
         schema = TABLES[name]
         try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
+            return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(location)
         except AnalysisException as err:
             if getattr(err, "getCondition", lambda: None)() != "PATH_NOT_FOUND" and "PATH_NOT_FOUND" not in str(err):
                 raise
@@ -74,8 +81,11 @@ class SnapshotStore:
         return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
     def table_days(self, name: str, days: Iterable[dt.date]) -> DataFrame:
-        """Rows of a stored table on the given days only (partitions pruned at planning time)."""
-        return self.table(name).where(F.col("snapshot_date").isin(list(days)))
+        """Rows of a stored table on the given days only; no other day's files are even listed."""
+        folders = ",".join(f"snapshot_date={day.isoformat()}" for day in sorted(set(days)))
+        if not folders:
+            return self.spark.createDataFrame([], TABLES[name])
+        return self._read(name, f"{self.path(name)}/{{{folders}}}")
 
     def worklist(self) -> DataFrame:
         return self.table("worklist")
@@ -95,12 +105,12 @@ class SnapshotStore:
         Writers store rows before registering their day, so a day with rows is open even when
         its registration was interrupted.
         """
-        registered = self.opened_days().where(F.col("snapshot_date") == F.lit(day)).limit(1).count() > 0
+        registered = self.table_days("days", [day]).limit(1).count() > 0
         return registered or self.read_day(day).limit(1).count() > 0
 
     def read_day(self, day: dt.date) -> DataFrame:
-        """All worklist rows of one day (partition-pruned scan)."""
-        return self.worklist().where(F.col("snapshot_date") == F.lit(day))
+        """All worklist rows of one day."""
+        return self.table_days("worklist", [day])
 
     def read_current_day(self, today: dt.date) -> DataFrame:
         """Today's whole worklist; opens the day first, so a new day reads as empty."""
@@ -154,8 +164,18 @@ class SnapshotStore:
         self.open_days(span)
 
     def write_days(self, rows: DataFrame) -> None:
-        """Replace the worklist of every day present in ``rows``; other days stay untouched."""
-        self._replace("worklist", rows)
+        """Replace the worklist of every day present in ``rows``; other days stay untouched.
+
+        The rows are computed once, then dealt so that a day's number of files follows from its
+        number of rows.  The broadcast counts are one row per day.
+        """
+        checkpoint_root(self.spark)
+        rows = rows.checkpoint()
+        files = rows.groupBy("snapshot_date").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE).alias("_files"))
+        dealt = rows.join(F.broadcast(files), "snapshot_date", "left").repartition(
+            "snapshot_date", F.pmod(F.hash("so"), F.coalesce("_files", F.lit(1)))
+        )
+        self._replace("worklist", dealt)
 
     def write_day(self, rows: DataFrame) -> None:
         """Replace the worklist of the day(s) in ``rows``; same as ``write_days``."""

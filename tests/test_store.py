@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldops.plans import annotations as notes
 from fieldops.plans.refresh import refresh_all_days, refresh_day
+from fieldops.schemas import STORED_WORKLIST_SCHEMA
 from fieldops.sources.store import MissingDay, SnapshotStore
 from tests.builders import sources, table
 
@@ -232,3 +233,27 @@ def test_repeat_repairs_matches_brute_force(spark):
         if n:
             want[so] = n
     assert got == want
+
+
+def test_files_of_a_day_follow_its_rows_and_other_days_are_not_listed(spark, store, monkeypatch):
+    monkeypatch.setattr("fieldops.sources.store.ROWS_PER_FILE", 100)
+    days = {RUN: 250, RUN + dt.timedelta(days=1): 3}
+    rows = table_of_days(spark, days).repartition(16)
+    store.write_days(rows)
+    for day, count in days.items():
+        read = store.read_day(day)
+        assert read.count() == count
+        files = read.inputFiles()
+        assert 1 <= len(files) <= -(-count // 100)
+        assert all(f"snapshot_date={day}" in f for f in files)
+    assert store.table_days("worklist", []).count() == 0
+    assert store.table_days("worklist", [RUN, dt.date(1999, 1, 1)]).count() == 250
+
+
+def table_of_days(spark, days):
+    rows = [(f"S{i}", day) for day, count in days.items() for i in range(count)]
+    frame = spark.createDataFrame(rows, "so string, snapshot_date date")
+    return frame.select(*[
+        F.col(f.name) if f.name in frame.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in STORED_WORKLIST_SCHEMA.fields
+    ])
