@@ -6,10 +6,14 @@ sketch of a text takes the least few labelled runs *in text order*; two texts ag
 if they share those runs and their order, which follows edit similarity.
 
 Texts that agree in a sketch are candidates.  Each is compared with the least text of its bucket,
-never with all others there.  Where a bucket then still holds several classes, its texts are put in
-finer buckets, of texts that agree in two sketches, each led by another text: texts that are similar
-to each other, but not to the least one, meet there.  Candidates are aligned: the similarity of two texts is the number of
-labelled runs they have in common, in the same order, divided by all that they have.
+never with all others there.  That joins most classes, but two similar texts may both be unlike the
+texts that lead their buckets, or share no bucket.  So an exact search follows for pairs of texts
+from different classes: runs are put in one order for all texts, rare ones first, and two similar
+texts always share one of the first runs of both (prefix filter).  Texts are compared with a few
+others that share such a run, which joins large groups, and then with all that are still apart.
+
+Candidates are aligned: the similarity of two texts is the number of labelled runs they have in
+common, in the same order, divided by all that they have.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.llm.components import connected_components
@@ -28,10 +32,20 @@ from fieldops.session import checkpoint_root
 
 WORDS = 5
 SIMILARITY = 0.8
+#: Similar texts share at least this part of the runs of both, counted together.
+SHARED_PART = SIMILARITY / (1 + SIMILARITY)
 SKETCHES = 16
 RUNS_IN_SKETCH = 3
-#: A finer bucket joins each sketch with those that come so many places later.
-FINER_STEPS = (1, 2, 5)
+#: About so many texts are read to learn which runs are frequent, and how often a run must occur there.
+SAMPLED_TEXTS = 20_000
+FREQUENT = 3
+#: So many leaders are compared with each text in so many turns, before all pairs still apart are.
+LEADERS = 8
+LEADER_TURNS = 2
+#: Pairs of texts that the exact search looks at together.
+PAIRS_TOGETHER = 1 << 20
+#: So many keys of texts are sent to all tasks that read the documents.
+KEYS_TO_SEND = 200_000
 #: Members of a bucket's comparison that one task reads along with a copy of the least text.
 MEMBERS_TOGETHER = 1_000
 
@@ -163,39 +177,165 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sent.mapInArrow(align, "a string, b string").distinct()
 
 
-def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs whose texts are in different classes."""
-    named = pairs
-    for end in ("a", "b"):
-        name = classes.select(F.col("id").alias(end), F.col("component").alias(f"_{end}"))
-        named = named.join(name, end, "left").withColumn(f"_{end}", F.coalesce(f"_{end}", end))
-    return named.where("_a <> _b").select("a", "b")
+def _runs_once(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``id`` of the texts, and text number and hash of their runs, without the copies in one task."""
+    seen: set[int] = set()
+    for part in slices(batches):
+        ids = part.column("id").to_pylist()
+        new = []
+        for at, text_id in enumerate(ids):
+            if text_id not in seen:
+                seen.add(text_id)
+                new.append(at)
+        if new:
+            part = part.take(pa.array(new))
+            yield part.column("id").to_numpy(), *labelled_runs(Texts(part.column("text")))
+
+
+def _frequent_runs(keyed: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs that occur often in a sample of the texts, sorted, and how often."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, found in _runs_once(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["run"])
 
+    sample = keyed.where(F.pmod("id", F.lit(max(1, n // SAMPLED_TEXTS))) == 0).select("id", "text")
+    counted = sample.mapInArrow(runs, "run long").groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    found = counted.where(F.col("n") >= FREQUENT).toArrow()
+    runs_, times = found.column("run").to_numpy().view(np.uint64), found.column("n").to_numpy()
+    order = np.argsort(runs_)
+    return runs_[order], times[order]
 
-def _finer_pairs(pairs: DataFrame, apart: DataFrame, classes: DataFrame, sketched: DataFrame) -> DataFrame:
-    """New pairs of texts from different classes that agree in two sketches.
 
-    Only texts are taken whose bucket is led by a text that has a pair in ``apart``.  In every finer
-    bucket, a text chosen by hash is paired with the members of other classes.
+def _first_runs(keyed: DataFrame, n: int) -> DataFrame:
+    """The first runs of every text, rare ones first: ``run, id, place, size``.
+
+    Texts of similarity ``SIMILARITY`` share at least that part of the runs of each, so they share one
+    of those listed here.  That holds for any order of the runs; rare ones make few candidates.  Runs
+    of a single text are left out.
+    """
+    frequent, times = _frequent_runs(keyed, n)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, owner, runs in _runs_once(batches):
+            often = np.zeros(len(runs), dtype=np.int64)
+            if len(frequent):
+                at = np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)
+                often = np.where(frequent[at] == runs, times[at], 0)
+            runs = runs[np.lexsort((runs, often, owner))]
+            count = np.bincount(owner, minlength=len(ids))
+            place, size = np.arange(len(owner)) - (np.cumsum(count) - count)[owner], count[owner]
+            kept = place <= size - np.ceil(SIMILARITY * size - 1e-9)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(runs[kept].view(np.int64)), pa.array(ids[owner[kept]]),
+                    pa.array(place[kept].astype(np.int32)), pa.array(size[kept].astype(np.int32)),
+                ],
+                names=["run", "id", "place", "size"],
+            )
+
+    found = keyed.select("id", "text").mapInArrow(first, "run long, id long, place int, size int")
+    return _mixed(found, "id").dropDuplicates(["run", "id"])
+
+
+def _mixed(runs: DataFrame, column: str) -> DataFrame:
+    """The rows whose run stands with several values of ``column``."""
+    same = Window.partitionBy("run")
+    ends = runs.withColumn("_first", F.min(column).over(same)).withColumn("_last", F.max(column).over(same))
+    return ends.where("_first <> _last").drop("_first", "_last")
+
+
+def _pairs_of_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of ids from different classes that share a run and may be similar, by their places.
+
+    Rows come sorted by run, then class.  Behind a shared run, both texts must have enough runs left.
     """
-    crowded = pairs.join(apart, "a", "left_semi")
-    keys = crowded.select(F.col("a").alias("key")).union(crowded.select(F.col("b").alias("key"))).distinct()
-    finer = F.array(*[
-        F.xxhash64(F.col("sketches")[i], F.col("sketches")[(i + step) % SKETCHES])
-        for step in FINER_STEPS for i in range(SKETCHES)
-    ])
-    names = classes.select(F.col("id").alias("key"), "component")
-    members = sketched.join(keys, "key").join(names, "key", "left").select(
-        "key", F.coalesce("component", "key").alias("class"), F.explode(finer).alias("bucket")
+    names = ("run", "class", "id", "place", "size")
+
+    def pairs(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        run, group, ids, place, size = rows
+        new_run = np.append(run[1:] != run[:-1], True)
+        new_class = new_run | np.append(group[1:] != group[:-1], True)
+        ends = [np.flatnonzero(new)[np.cumsum(new) - new] + 1 for new in (new_class, new_run)]
+        partners = ends[1] - ends[0]
+        done = np.cumsum(partners)
+        total = int(done[-1])
+        for begin in range(0, total, PAIRS_TOGETHER):
+            number = np.arange(begin, min(total, begin + PAIRS_TOGETHER))
+            a = np.searchsorted(done, number, side="right")
+            b = ends[0][a] + number - (done - partners)[a]
+            left = np.minimum(size[a] - place[a], size[b] - place[b])
+            near = left >= SHARED_PART * (size[a] + size[b]) - 1e-9
+            if near.any():
+                a, b = ids[a[near]], ids[b[near]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    waiting: list[list[np.ndarray]] = []
+    for batch in batches:
+        rows = [batch.column(name).to_numpy() for name in names]
+        if not len(rows[0]):
+            continue
+        # The last run of a batch may go on in the next one.
+        cut = int(np.searchsorted(rows[0], rows[0][-1]))
+        if waiting and (cut or waiting[-1][0][-1] != rows[0][0]):
+            waiting.append([c[:cut] for c in rows])
+            yield from pairs([np.concatenate(c) for c in zip(*waiting)])
+            waiting = []
+        elif cut:
+            yield from pairs([c[:cut] for c in rows])
+        waiting.append([c[cut:] for c in rows])
+    if waiting:
+        yield from pairs([np.concatenate(c) for c in zip(*waiting)])
+
+
+def _runs_of_classes(first_runs: DataFrame, names: DataFrame, classes: DataFrame) -> DataFrame:
+    """``first_runs`` with the ``class`` of each text, where a run stands in several classes."""
+    named = names.join(classes.select(F.col("id").alias("key"), "component"), "key", "left").select(
+        "id", F.xxhash64(F.coalesce("component", "key")).alias("class")
     )
-    mixed = members.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("bucket", "key").alias("order"), "key", "class")).alias("leader"),
-        F.min("class").alias("_first"), F.max("class").alias("_last"),
-    ).where("_first <> _last").select("bucket", "leader")
-    found = members.join(mixed, "bucket").where(F.col("class") != F.col("leader.class")).select(
-        F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")
+    return _mixed(first_runs.join(named, "id"), "class")
+
+
+def _pairs_with_leaders(runs: DataFrame, turn: int) -> DataFrame:
+    """Pairs of ids (``a, b``): each text with a few of those that lead its runs in this turn."""
+    leader = F.min(F.struct(F.xxhash64(F.lit(turn), "run", "id").alias("order"), "id", "class", "place", "size")).over(Window.partitionBy("run"))
+    # Behind a shared run, both texts must have enough runs left.
+    left = F.least(F.col("size") - F.col("place"), F.col("leader.size") - F.col("leader.place"))
+    near = left >= SHARED_PART * (F.col("size") + F.col("leader.size")) - 1e-9
+    led = runs.withColumn("leader", leader).where("class <> leader.class").where(near).groupBy("id").agg(
+        F.collect_set(F.struct(F.xxhash64("id", "leader.id").alias("order"), F.col("leader.id").alias("other"))).alias("leaders")
     )
-    return found.distinct().join(pairs, ["a", "b"], "left_anti")
+    pairs = led.select("id", F.explode(F.slice(F.sort_array("leaders"), 1, LEADERS)["other"]).alias("other"))
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def _all_pairs(runs: DataFrame) -> DataFrame:
+    """All pairs of ids (``a, b``) from different classes that may be similar."""
+    return runs.sortWithinPartitions("run", "class").mapInArrow(_pairs_of_classes, "a long, b long").distinct()
+
+
+def _with_keys(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        name = names.select(F.col("id").alias(end), F.col("key").alias(f"_{end}"))
+        pairs = pairs.join(name, end).drop(end).withColumnRenamed(f"_{end}", end)
+    return pairs.select("a", "b")
+
+
+def _texts_of(pairs: DataFrame, keyed: DataFrame, distinct: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """``key, text`` of the texts in ``pairs`` that are not in ``known``.
+
+    Of several copies, the row with the least id is read.  A few keys are sent to the documents, so
+    that these are not shuffled for them.
+    """
+    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
+    if known is not None:
+        wanted = wanted.join(known, "key", "left_anti")
+    chosen = wanted.join(distinct.select("key", "first_id"), "key").select(F.col("key").alias("_key"), "first_id").checkpoint()
+    if chosen.count() <= KEYS_TO_SEND:
+        chosen = F.broadcast(chosen)
+    return keyed.join(
+        chosen, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"
+    ).select("key", "text")
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -212,6 +352,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 def _classes(documents: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     keyed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.md5("text"))
+    keyed = keyed.withColumn("id", F.xxhash64("key"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -219,30 +360,29 @@ def _classes(documents: DataFrame) -> DataFrame:
             values = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, SKETCHES, dtype=np.int32), rows.ravel())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("key"), values], names=["doc_id", "key", "sketches"])
 
-    sketched = keyed.mapInArrow(sketch, "doc_id long, key string, sketches array<long>").checkpoint()
+    sketched = keyed.select("doc_id", "key", "text").mapInArrow(sketch, "doc_id long, key string, sketches array<long>").checkpoint()
     # Equal texts are taken together before anything else; one row stands for them.
     distinct = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"))
     buckets = distinct.select("key", F.explode("sketches").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("key").alias("a"), F.max("key").alias("_last")).where("a <> _last")
-    pairs = buckets.join(shared, "bucket").where("key <> a").select("a", F.col("key").alias("b")).distinct().checkpoint()
-
-    # The texts that stand for their copies: the row with the least id.  They are kept, as the
-    # comparisons below read them twice; the whole corpus is shuffled only here.
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
-    chosen = wanted.join(distinct.select("key", "first_id"), "key").select(F.col("key").alias("_key"), "first_id")
-    texts = keyed.join(
-        chosen, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"
-    ).select("key", "text").checkpoint()
-
-    # Most texts join their class with their first partner; only pairs still apart are tried then.
-    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = _verified(first, texts).checkpoint()
-    classes = connected_components(links)
-    apart = _apart(pairs, classes).checkpoint()
-    untried = apart.join(first, ["a", "b"], "left_anti").union(_finer_pairs(pairs, apart, classes, distinct))
-    links = links.union(_verified(untried.checkpoint(), texts)).checkpoint()
+    pairs = buckets.join(shared, "bucket").where("key <> a").groupBy(F.col("key").alias("b")).agg(F.min("a").alias("a"))
+    pairs = pairs.select("a", "b").checkpoint()
+    # The texts to compare are kept, as later comparisons read many of them again.
+    texts = _texts_of(pairs, keyed, distinct).checkpoint()
+    links = _verified(pairs, texts).checkpoint()
     classes = connected_components(links)
 
+    # Large groups are joined by comparing with leaders first; then all pairs still apart are tried.
+    names = distinct.select(F.xxhash64("key").alias("id"), "key").checkpoint()
+    first_runs = _first_runs(keyed, names.count()).checkpoint()
+    for turn in range(LEADER_TURNS + 1):
+        runs = _runs_of_classes(first_runs, names, classes)
+        found = _pairs_with_leaders(runs, turn) if turn < LEADER_TURNS else _all_pairs(runs)
+        pairs = _with_keys(found, names).checkpoint()
+        texts = texts.union(_texts_of(pairs, keyed, distinct, texts).checkpoint())
+        links = links.union(_verified(pairs, texts)).checkpoint()
+        classes = connected_components(links)
+
     rows = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     rows = rows.join(classes, rows["key"] == classes["id"], "left").select(
         "key", "first_id", "n", F.coalesce("component", "key").alias("class")

@@ -155,6 +155,16 @@ def test_near_duplicates_with_a_common_passage_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == dict(enumerate(classes))
 
 
+def test_near_duplicates_are_found_among_unlike_texts_of_one_template(spark):
+    """All texts share 85 of 100 runs (similarity 0.74); only the two of a pair share 91 (0.83)."""
+    texts = []
+    for i in range(400):
+        own = [f"own{i}x{k}" for k in range(15)]
+        texts += [" ".join([*WORDS[:89], *own]), " ".join([*WORDS[:89], *own[:6], *(f"end{i}x{k}" for k in range(9))])]
+    got = near_duplicates.near_duplicate_classes(_documents(spark, [(i, t, "a") for i, t in enumerate(texts)]))
+    assert {r.doc_id: r.class_id for r in got.collect()} == {i: i - i % 2 for i in range(800)}
+
+
 def test_repeated_passages_equal_brute_force(spark, documents, empty, rows):
     got = repeated_passages.cut_repeats(documents).collect()
     seen, want = set(), []
