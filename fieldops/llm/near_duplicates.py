@@ -124,7 +124,8 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY
     smaller, larger = sorted((len(a), len(b)))
     if smaller < least * larger:
         return 0.0
-    band = int((1 - least) / (1 + least) * (len(a) + len(b)))
+    # The small term keeps whole numbers whole, where the product falls just below them.
+    band = int((1 - least) / (1 + least) * (len(a) + len(b)) + 1e-9)
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(at_a - at_b) <= band
     places = at_b[near][np.argsort(at_a[near])]

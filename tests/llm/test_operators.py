@@ -165,6 +165,12 @@ def test_near_duplicates_are_found_among_unlike_texts_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == {i: i - i % 2 for i in range(800)}
 
 
+def test_a_copy_without_its_first_fifth_is_similar():
+    for n in range(5, 200, 5):
+        runs = np.arange(n, dtype=np.uint64)
+        assert near_duplicates.alignment_similarity(runs, runs[n // 5 :]) == 0.8
+
+
 def test_repeated_passages_equal_brute_force(spark, documents, empty, rows):
     got = repeated_passages.cut_repeats(documents).collect()
     seen, want = set(), []
