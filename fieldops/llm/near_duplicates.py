@@ -9,8 +9,8 @@ Texts that agree in a sketch are candidates.  Each is compared with the least te
 never with all others there.  That joins most classes, but two similar texts may both be unlike the
 texts that lead their buckets, or share no bucket.  So an exact search follows for pairs of texts
 from different classes: runs are put in one order for all texts, rare ones first, and two similar
-texts always share one of the first runs of both (prefix filter).  Texts are compared with a few
-others that share such a run, which joins large groups, and then with all that are still apart.
+texts always share one of the first runs of both (prefix filter).  Texts are first compared with the
+least edited ones that share such a run, which joins large groups, and then with all still apart.
 
 Candidates are aligned: the similarity of two texts is the number of labelled runs they have in
 common, in the same order, divided by all that they have.
@@ -39,9 +39,8 @@ RUNS_IN_SKETCH = 3
 #: About so many texts are read to learn which runs are frequent, and how often a run must occur there.
 SAMPLED_TEXTS = 20_000
 FREQUENT = 3
-#: So many leaders are compared with each text in so many turns, before all pairs still apart are.
-LEADERS = 8
-LEADER_TURNS = 2
+#: So many leaders are compared with each text before all pairs still apart are.
+LEADERS = 2
 #: Pairs of texts that the exact search looks at together.
 PAIRS_TOGETHER = 1 << 20
 #: So many keys of texts are sent to all tasks that read the documents.
@@ -62,12 +61,17 @@ def labelled_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     words = texts.hash_spans(starts, ends)
     count = np.bincount(owner, minlength=len(texts))
     first = np.cumsum(count) - count
-    heads = np.flatnonzero(np.arange(len(owner)) - first[owner] <= np.maximum(count[owner] - WORDS, 0))
-    runs = np.zeros(len(heads), dtype=np.uint64)
+    heads = np.flatnonzero(np.arange(len(owner)) - np.repeat(first, count) <= np.repeat(np.maximum(count - WORDS, 0), count))
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    behind = np.append(words, np.ones(WORDS, dtype=np.uint64))
+    runs = np.zeros(len(words), dtype=np.uint64)
     for step in range(WORDS):
-        at = heads + step
-        inside = at < (first + count)[owner[heads]]
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, words[np.minimum(at, len(words) - 1)], 1)
+        runs = runs * factor + behind[step : step + len(words)]
+    for at in first[(count > 0) & (count < WORDS)]:  # the words of the next text don't count
+        runs[at] = 0
+        for word in np.append(words[at : at + count[owner[at]]], np.ones(WORDS, dtype=np.uint64))[:WORDS]:
+            runs[at : at + 1] = runs[at : at + 1] * factor + word
+    runs = runs[heads]
     owner = owner[heads]
     bare = np.flatnonzero(count == 0)
     if len(bare):
@@ -76,11 +80,14 @@ def labelled_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         owner, runs = np.insert(owner, at, bare), np.insert(runs, at, whole)
     # Number equal runs of a text in the order in which they come.
     same = mix64(runs + mix64(owner.astype(np.uint64)))
-    order = np.argsort(same, kind="stable")
-    ranked = same[order]
-    new = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(ranked)])
-    label = np.empty(len(runs), dtype=np.uint64)
-    label[order] = np.arange(len(runs)) - np.repeat(new, np.diff(np.append(new, len(runs))))
+    ranked = np.sort(same)
+    again = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+    label = np.zeros(len(runs), dtype=np.uint64)
+    if len(again):
+        at = np.flatnonzero(again[np.minimum(np.searchsorted(again, same), len(again) - 1)] == same)
+        at = at[np.argsort(same[at], kind="stable")]
+        new = np.flatnonzero(np.append(True, same[at[1:]] != same[at[:-1]]))
+        label[at] = np.arange(len(at)) - np.repeat(new, np.diff(np.append(new, len(at))))
     return owner, mix64(runs + label * np.uint64(0xD1342543DE82EF95))
 
 
@@ -149,7 +156,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     so that its partners can be read by several tasks.
     """
     groups = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_TOGETHER).cast("int").alias("groups"))
-    members = pairs.join(groups, "a").select(
+    members = pairs.join(groups.hint("merge"), "a").select(
         F.col("b").alias("key"), "a", F.pmod(F.hash("b"), "groups").alias("group"), F.lit(True).alias("member")
     )
     heads = groups.select(
@@ -157,7 +164,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         F.lit(False).alias("member"),
     )
     sent = (
-        texts.join(members.union(heads), "key").select("a", "group", "member", "key", "text")
+        texts.join(members.union(heads).hint("merge"), "key").select("a", "group", "member", "key", "text")
         .repartition("a", "group").sortWithinPartitions("a", "group", "member")
     )
 
@@ -208,6 +215,17 @@ def _frequent_runs(keyed: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     return runs_[order], times[order]
 
 
+def _in_order(owner: np.ndarray, often: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The places of the runs by text, then from rare to frequent, then by hash."""
+    often = np.minimum(often, (1 << 15) - 1)
+    # One number for each run is sorted much faster than three; only where it ties, all three are.
+    one = (owner.astype(np.uint64) << np.uint64(48)) | (often.astype(np.uint64) << np.uint64(33)) | (runs >> np.uint64(31))
+    order = np.argsort(one)
+    if owner[-1] >> 16 or np.any(one[order[1:]] == one[order[:-1]]):
+        return np.lexsort((runs, often, owner))
+    return order
+
+
 def _first_runs(keyed: DataFrame, n: int) -> DataFrame:
     """The first runs of every text, rare ones first: ``run, id, place, size``.
 
@@ -223,7 +241,7 @@ def _first_runs(keyed: DataFrame, n: int) -> DataFrame:
             if len(frequent):
                 at = np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)
                 often = np.where(frequent[at] == runs, times[at], 0)
-            runs = runs[np.lexsort((runs, often, owner))]
+            runs = runs[_in_order(owner, often, runs)]
             count = np.bincount(owner, minlength=len(ids))
             place, size = np.arange(len(owner)) - (np.cumsum(count) - count)[owner], count[owner]
             kept = place <= size - np.ceil(SIMILARITY * size - 1e-9)
@@ -291,22 +309,27 @@ def _pairs_of_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _runs_of_classes(first_runs: DataFrame, names: DataFrame, classes: DataFrame) -> DataFrame:
     """``first_runs`` with the ``class`` of each text, where a run stands in several classes."""
-    named = names.join(classes.select(F.col("id").alias("key"), "component"), "key", "left").select(
+    named = names.join(classes.select(F.col("id").alias("key"), "component").hint("merge"), "key", "left").select(
         "id", F.xxhash64(F.coalesce("component", "key")).alias("class")
     )
-    return _mixed(first_runs.join(named, "id"), "class")
+    return _mixed(first_runs.join(named.hint("merge"), "id"), "class")
 
 
-def _pairs_with_leaders(runs: DataFrame, turn: int) -> DataFrame:
-    """Pairs of ids (``a, b``): each text with a few of those that lead its runs in this turn."""
-    leader = F.min(F.struct(F.xxhash64(F.lit(turn), "run", "id").alias("order"), "id", "class", "place", "size")).over(Window.partitionBy("run"))
+def _pairs_with_leaders(runs: DataFrame) -> DataFrame:
+    """Pairs of ids (``a, b``): each text with the least edited of those that share its first runs.
+
+    Runs that only one text of a family has are rare, so they stand first there.  The text with the
+    fewest runs before a shared one is nearest to what the family has in common.
+    """
+    leader = F.min(F.struct("place", F.xxhash64("id").alias("order"), "id", "size")).over(Window.partitionBy("run"))
     # Behind a shared run, both texts must have enough runs left.
     left = F.least(F.col("size") - F.col("place"), F.col("leader.size") - F.col("leader.place"))
     near = left >= SHARED_PART * (F.col("size") + F.col("leader.size")) - 1e-9
-    led = runs.withColumn("leader", leader).where("class <> leader.class").where(near).groupBy("id").agg(
-        F.collect_set(F.struct(F.xxhash64("id", "leader.id").alias("order"), F.col("leader.id").alias("other"))).alias("leaders")
+    led = runs.withColumn("leader", leader).where("id <> leader.id").where(near).groupBy("id", F.col("leader.id").alias("other")).agg(
+        F.min("leader.place").alias("place")
     )
-    pairs = led.select("id", F.explode(F.slice(F.sort_array("leaders"), 1, LEADERS)["other"]).alias("other"))
+    first = F.slice(F.sort_array(F.collect_list(F.struct("place", F.xxhash64("other").alias("order"), "other"))), 1, LEADERS)
+    pairs = led.groupBy("id").agg(first.alias("leaders")).select("id", F.explode("leaders.other").alias("other"))
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
@@ -318,7 +341,7 @@ def _all_pairs(runs: DataFrame) -> DataFrame:
 def _with_keys(pairs: DataFrame, names: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         name = names.select(F.col("id").alias(end), F.col("key").alias(f"_{end}"))
-        pairs = pairs.join(name, end).drop(end).withColumnRenamed(f"_{end}", end)
+        pairs = pairs.join(name.hint("merge"), end).drop(end).withColumnRenamed(f"_{end}", end)
     return pairs.select("a", "b")
 
 
@@ -330,13 +353,10 @@ def _texts_of(pairs: DataFrame, keyed: DataFrame, distinct: DataFrame, known: Da
     """
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
     if known is not None:
-        wanted = wanted.join(known, "key", "left_anti")
-    chosen = wanted.join(distinct.select("key", "first_id"), "key").select(F.col("key").alias("_key"), "first_id").checkpoint()
-    if chosen.count() <= KEYS_TO_SEND:
-        chosen = F.broadcast(chosen)
-    return keyed.join(
-        chosen, (F.col("key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi"
-    ).select("key", "text")
+        wanted = wanted.join(known.select("key").hint("merge"), "key", "left_anti")
+    chosen = distinct.join(wanted.hint("merge"), "key").select(F.xxhash64("key", "first_id").alias("_row")).checkpoint()
+    chosen = F.broadcast(chosen) if chosen.count() <= KEYS_TO_SEND else chosen.hint("merge")
+    return keyed.join(chosen, F.xxhash64("key", "doc_id") == F.col("_row"), "left_semi").select("key", "text")
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -366,36 +386,33 @@ def _classes(documents: DataFrame) -> DataFrame:
     distinct = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"))
     buckets = distinct.select("key", F.explode("sketches").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("key").alias("a"), F.max("key").alias("_last")).where("a <> _last")
-    pairs = buckets.join(shared, "bucket").where("key <> a").groupBy(F.col("key").alias("b")).agg(F.min("a").alias("a"))
-    pairs = pairs.select("a", "b").checkpoint()
-    # The texts to compare are kept, as later comparisons read many of them again.
-    texts = _texts_of(pairs, keyed, distinct).checkpoint()
-    links = _verified(pairs, texts).checkpoint()
-    classes = connected_components(links)
+    agreeing = buckets.join(shared.hint("merge"), "bucket").where("key <> a").groupBy(F.col("key").alias("b")).agg(F.min("a").alias("a"))
 
     # Large groups are joined by comparing with leaders first; then all pairs still apart are tried.
     names = distinct.select(F.xxhash64("key").alias("id"), "key").checkpoint()
     first_runs = _first_runs(keyed, names.count()).checkpoint()
-    for turn in range(LEADER_TURNS + 1):
-        runs = _runs_of_classes(first_runs, names, classes)
-        found = _pairs_with_leaders(runs, turn) if turn < LEADER_TURNS else _all_pairs(runs)
-        pairs = _with_keys(found, names).checkpoint()
-        texts = texts.union(_texts_of(pairs, keyed, distinct, texts).checkpoint())
-        links = links.union(_verified(pairs, texts)).checkpoint()
-        classes = connected_components(links)
+    led = _with_keys(_pairs_with_leaders(first_runs), names).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = agreeing.select("a", "b").union(led).distinct().checkpoint()
+    # The texts to compare are kept, as the second comparison reads many of them again.
+    texts = _texts_of(pairs, keyed, distinct).checkpoint()
+    links = _verified(pairs, texts).checkpoint()
+    apart = _all_pairs(_runs_of_classes(first_runs, names, connected_components(links)))
+    pairs = _with_keys(apart, names).checkpoint()
+    texts = texts.union(_texts_of(pairs, keyed, distinct, texts).checkpoint())
+    classes = connected_components(links.union(_verified(pairs, texts)))
 
     rows = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-    rows = rows.join(classes, rows["key"] == classes["id"], "left").select(
+    rows = rows.join(classes.hint("merge"), rows["key"] == classes["id"], "left").select(
         "key", "first_id", "n", F.coalesce("component", "key").alias("class")
     ).checkpoint()
     facts = rows.groupBy("class").agg(
         F.min(F.struct(F.col("first_id").isNull().alias("none"), "first_id", "key")).alias("least"), F.sum("n").alias("class_size")
     )
-    of_text = rows.join(facts, "class").select(
+    of_text = rows.join(facts.hint("merge"), "class").select(
         "key", F.col("least.first_id").alias("class_id"), "class_size", (F.col("key") == F.col("least.key")).alias("_leads")
     )
     kept = F.col("_leads") & F.col("doc_id").eqNullSafe(F.col("class_id"))
-    return sketched.select("doc_id", "key").join(of_text, "key").withColumn("kept", kept)
+    return sketched.select("doc_id", "key").join(of_text.hint("merge"), "key").withColumn("kept", kept)
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:

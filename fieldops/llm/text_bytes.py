@@ -89,7 +89,7 @@ class Texts:
         if len(borders):
             starts = np.sort(np.concatenate([starts, borders]))
             ends = np.sort(np.concatenate([ends, borders]))
-        text = np.searchsorted(self.offsets, starts, side="right") - 1
+        text = np.repeat(np.arange(len(self)), np.diff(np.searchsorted(starts, self.offsets)))
         return starts, ends, text
 
     def hash_spans(self, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
