@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.llm import (
-    fingerprints, mixing, near_duplicates, packing, personal_data, repeated_passages, sharding,
-    token_counts, toxicity,
-    vector_search,
+    divergence, fingerprints, licenses, mixing, near_duplicates, packing, personal_data,
+    repeated_passages, sharding, token_counts, toxicity, vector_search, whitening,
 )
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -104,3 +103,37 @@ def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document repeats earlier passages, and a digest of what is left."""
     cut = repeated_passages.cut_repeats(_documents(spark, source_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 16 main components of every embedding, each with unit variance.
+
+    Components become whole numbers, ``floor(64 * x) + 1000000``.  Vectors with a null or non-finite
+    component are left out, as are those with one of 2**30 or more, which would lose digits.
+    """
+    embeddings = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    whole = F.transform(vector_search.quantise(F.col("embedding"), 64), lambda x: F.least(x, F.lit(2**40)) + 1_000_000)
+    small = F.forall("embedding", lambda x: F.abs(x) < 2.0**30)
+    return whitening.whiten(embeddings.select("vec_id", F.when(small, whole).alias("vector")), fill=1_000_000)
+
+
+def scan_document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licenses that every document names or grants.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the phrases that name a license;
+    ``labels`` adds those whose notice stands in the text.  ``score`` is the highest containment of any.
+    """
+    found = licenses.find_licenses(_documents(spark, source_dir))
+    both = F.concat("phrases", "notices")
+    listed = lambda blocks: F.array_join(F.array_sort(F.array_distinct(F.transform(blocks, lambda b: b["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"), F.array_max("phrases.start").alias("last_word"),
+        listed(F.col("phrases")).alias("base_labels"), listed(both).alias("labels"),
+        F.coalesce(F.array_max(F.transform(both, lambda b: b["containment"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def compare_document_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which terms."""
+    return divergence.compare_sources(_documents(spark, source_dir))

@@ -52,6 +52,8 @@ def _lower_bytes() -> np.ndarray:
 
 
 IS_WORD = _word_bytes()
+#: The same without digits.
+IS_LETTER = IS_WORD & ~np.isin(np.arange(256), np.arange(48, 58))
 LOWER = _lower_bytes()
 
 
@@ -72,13 +74,14 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, is_word: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text number of every word.
 
-        A word is a run of ASCII letters, ASCII digits and non-ASCII characters.
+        A word is a run of bytes that ``is_word`` holds: by default ASCII letters, ASCII digits and
+        non-ASCII characters.
         """
         inside = np.zeros(len(self.data) + 2, dtype=bool)
-        inside[1:-1] = IS_WORD[self.data]
+        inside[1:-1] = is_word[self.data]
         change = inside[1:] != inside[:-1]
         starts = np.flatnonzero(change & inside[1:])
         ends = np.flatnonzero(change & inside[:-1])
