@@ -12,6 +12,7 @@ on their counts alone, so it is summed over counts, not terms.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from fieldops.operators.lookups import checked_broadcast
 from fieldops.session import checkpoint_root
 
 #: A task sums the counts of so many rows before it passes them on.
-ROWS_TOGETHER = 500_000
-_COUNTS = "lang string, source string, term string, count long, documents long"
+ROWS_TOGETHER = 1_500_000
+_COUNTS = "lang string, term string, sources array<string>, counts array<long>, documents long"
 
 
 def _term_counts(part: pa.RecordBatch) -> pa.Table:
@@ -34,22 +35,32 @@ def _term_counts(part: pa.RecordBatch) -> pa.Table:
     hashes = texts.hash_spans(starts, ends)
     # The text of each different term is read once.
     _, first, term = np.unique(hashes, return_index=True, return_inverse=True)
-    words = [LOWER[texts.data[s:e]].tobytes().decode("utf-8", "replace") for s, e in zip(starts[first], ends[first])]
+    length = (ends - starts)[first]
+    offsets = np.append(0, np.cumsum(length))
+    letters = LOWER[texts.data[np.repeat(starts[first] - offsets[:-1], length) + np.arange(offsets[-1])]]
+    words = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
     # One entry for each document and term: the document's sparse vector.
     entry, count = np.unique(owner * max(len(first), 1) + term, return_counts=True)
     row, term = np.divmod(entry, max(len(first), 1))
     return pa.table({
         "lang": part.column("lang").take(pa.array(row)), "source": part.column("source").take(pa.array(row)),
-        "term": pa.array(words, pa.string()).take(pa.array(term)), "count": pa.array(count.astype(np.int64)),
+        "term": words.take(pa.array(term)), "count": pa.array(count.astype(np.int64)),
         "documents": pa.array(np.ones(len(entry), dtype=np.int64)),
     })
 
 
 def _summed(tables: list[pa.Table]) -> pa.Table:
-    summed = pa.concat_tables(tables).group_by(["lang", "source", "term"]).aggregate([("count", "sum"), ("documents", "sum")])
+    summed = pa.concat_tables(tables).group_by(["lang", "source", "term"], use_threads=False).aggregate([("count", "sum"), ("documents", "sum")])
     return summed.rename_columns({"count_sum": "count", "documents_sum": "documents"})
 
 
+def _by_term(counts: pa.Table) -> Iterator[pa.RecordBatch]:
+    """One row for each language and term, with the lists of its sources and their counts."""
+    listed = counts.group_by(["lang", "term"], use_threads=False).aggregate([("source", "list"), ("count", "list"), ("documents", "sum")])
+    listed = listed.select(["lang", "term", "source_list", "count_list", "documents_sum"])
+    yield from listed.rename_columns(["lang", "term", "sources", "counts", "documents"]).combine_chunks().to_batches(max_chunksize=20_000)
+
+
 def source_vectors(documents: DataFrame, least_documents: int = 10) -> DataFrame:
     """``lang, source, term, count, total``: the summed vectors of all sources over the kept terms.
 
@@ -64,24 +75,28 @@ def source_vectors(documents: DataFrame, least_documents: int = 10) -> DataFrame
             if sum(t.num_rows for t in waiting) > ROWS_TOGETHER:
                 waiting = [_summed(waiting)]
                 if waiting[0].num_rows > ROWS_TOGETHER / 2:
-                    yield from waiting.pop().combine_chunks().to_batches(max_chunksize=50_000)
+                    yield from _by_term(waiting.pop())
         if waiting:
-            yield from _summed(waiting).combine_chunks().to_batches(max_chunksize=50_000)
+            yield from _by_term(_summed(waiting))
 
-    counted = documents.mapInArrow(count, _COUNTS).repartition("lang", "term")
-    counted = counted.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
-    # One row for each source at most.
+    # All that follows needs the rows of a term together, so they are dealt once.
     whole = Window.partitionBy("lang", "term")
-    return (
-        counted.withColumns({"total": F.sum("count").over(whole), "_documents": F.sum("documents").over(whole)})
-        .where(F.col("_documents") >= least_documents).select("lang", "source", "term", "count", "total")
-    )
+    counted = documents.mapInArrow(count, _COUNTS).repartition("lang", "term")
+    kept = counted.withColumn("_documents", F.sum("documents").over(whole)).where(F.col("_documents") >= least_documents)
+    each = kept.select("lang", "term", F.explode(F.arrays_zip("sources", "counts")).alias("_x"))
+    vectors = each.groupBy("lang", "term", F.col("_x.sources").alias("source")).agg(F.sum("_x.counts").alias("count"))
+    return vectors.select("lang", "source", "term", "count", F.sum("count").over(whole).alias("total"))
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
     """The smoothed share of a term in billionths, rounded down, plus 1; null without any term."""
-    parts = F.lit(10**9).cast("decimal(10,0)") * (count + 2).cast("decimal(19,0)")
-    return 1 + _whole_division(parts, F.nullif(total + 2 * terms, F.lit(0)).cast("decimal(20,0)"))
+    whole = F.nullif(total + 2 * terms, F.lit(0))
+    # Long division by three digits at a time, as a billion times the count may not fit a long.
+    rest, share = (count + 2) % whole, _whole_division(count + 2, whole)
+    for _ in range(3):
+        share = share * 1000 + _whole_division(rest * 1000, whole)
+        rest = rest * 1000 % whole
+    return 1 + share
 
 
 def _whole_division(a: Column, b: Column) -> Column:
@@ -121,7 +136,7 @@ def compare_sources(documents: DataFrame, least_documents: int = 10, top_terms:
     shares = vectors.join(small, ["lang", "source"]).select(
         "lang", "source", "term", "count", "none", _share(F.col("count"), F.col("size"), F.col("terms")).alias("p"),
         _share(F.col("total"), F.col("lang_size"), F.col("terms")).alias("q"),
-    )
+    ).checkpoint()
     above = shares.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), _distance(F.col("p"), F.col("q")).alias("value"))
 
     other = small.select("lang", F.col("source").alias("item"), F.col("none").alias("other_none"), "terms")
@@ -134,13 +149,15 @@ def compare_sources(documents: DataFrame, least_documents: int = 10, top_terms:
     single = alike.join(other, "lang").where("source <> item").groupBy("lang", "source", "item").agg(
         F.sum(F.col("n") * (_distance(F.col("p"), F.col("other_none")) - neither)).alias("value")
     ).checkpoint()
-    turned = single.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value")
     # ... and for those that stand in both.
     there = shares.select("lang", "term", F.col("source").alias("item"), F.col("none").alias("other_none"), F.col("p").alias("other_p"))
     p, other_p = F.col("p"), F.col("other_p")
     change = _distance(p, other_p) - _distance(p, F.col("other_none")) - _distance(F.col("none"), other_p) + neither
-    shared = shares.join(there, ["lang", "term"]).where("source <> item").groupBy("lang", "source", "item").agg(F.sum(change).alias("value"))
-    distances = base.union(single).union(turned).union(shared).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    shared = shares.join(there, ["lang", "term"]).where("source < item").groupBy("lang", "source", "item").agg(
+        F.sum(change).alias("value")
+    ).checkpoint()
+    parts = [base, *(x for half in (single, shared) for x in (half, half.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value")))]
+    distances = reduce(DataFrame.union, parts).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
     def ranked(rows: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item"))
