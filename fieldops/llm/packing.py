@@ -57,7 +57,8 @@ class WordIds(dict):
             if len(lines) > 1:
                 return b"".join([self[line] for line in lines])
             bare = word.rstrip(_PUNCTUATION)
-            if bare and bare != word and bare[-1].isalnum():
+            # A letter that is several in lower case ends in an accent, which stays with what follows.
+            if bare and bare != word and bare[-1].isalnum() and len(bare[-1].lower()) == 1:
                 return self[bare] + self[word[len(bare) :]]
             if word.isascii() and not word.islower() and word != word.lower():
                 return self[word.lower()]
