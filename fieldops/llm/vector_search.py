@@ -32,7 +32,7 @@ def quantise(embedding: Column, scale: int = 256) -> Column:
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     """Rows of equal width; a vector that is shorter counts as having zeros there."""
-    out = np.zeros((len(vectors), width))
+    out = np.zeros((len(vectors), width), dtype=np.int64)
     for row, v in zip(out, vectors):
         row[: len(v)] = v
     return out
@@ -43,16 +43,22 @@ def best_in_shard(
 ) -> list[tuple[int, int, int]]:
     """The ``k`` best ``(query_id, vec_id, score)`` of each query among ``vectors``.
 
-    Ties go to the smaller id.  A query is not its own partner.  All numbers are whole and small
-    enough to be exact as doubles.
+    Ties go to the smaller id.  A query is not its own partner.  All numbers are whole.  They are counted
+    as doubles, which is faster, if all scores are exact that way.
     """
+    most = float(np.abs(queries.astype(float)).max(axis=0, initial=0) @ np.abs(vectors.astype(float)).max(axis=0, initial=0))
+    slack = 0.0
+    if most < 2**53:
+        queries, vectors = queries.astype(float), vectors.astype(float)
+    else:
+        slack = most / 2**50  # bounds are still compared as doubles
     order = np.argsort(ids, kind="stable")
     vectors, ids = vectors[order], ids[order]
     # The most that each dimension can add to a query's score in this shard.
     bounds = np.maximum(queries * vectors.max(axis=0), queries * vectors.min(axis=0))
     by_weight = np.argsort(-np.abs(bounds).sum(axis=0), kind="stable")
     queries, vectors, bounds = queries[:, by_weight], vectors[:, by_weight], bounds[:, by_weight]
-    rest = np.concatenate([np.cumsum(bounds[:, ::-1], axis=1)[:, ::-1], np.zeros((len(queries), 1))], axis=1)
+    rest = np.concatenate([np.cumsum(bounds[:, ::-1], axis=1)[:, ::-1], np.zeros((len(queries), 1), bounds.dtype)], axis=1)
     best: list[list[tuple[float, int]]] = [[] for _ in queries]
     least = np.full(len(queries), -np.inf)
     for first in range(0, len(ids), _SLICE):
@@ -68,7 +74,7 @@ def best_in_shard(
             found = [(-s, int(v)) for s, v in zip(scores[other], part_ids[i][other]) if s >= least[q]]
             best[q] = sorted(best[q] + found)[:k]
             if len(best[q]) == k:
-                least[q] = -best[q][-1][0]
+                least[q] = -best[q][-1][0] - slack
     return [(int(query_ids[q]), v, int(-s)) for q, top in enumerate(best) for s, v in top]
 
 
