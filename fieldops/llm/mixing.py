@@ -4,7 +4,7 @@ Every source gets a target number of words.  Its documents first get the whole c
 target pays for; the rest is filled by Pareto order sampling: documents are ranked by random odds
 ``u / (1 - u)`` divided by their inclusion odds ``p / (1 - p)``, and the first ones are taken until
 the source's words are used up.  That draws a sample of fixed size with unequal probabilities, and
-the same seed draws the same sample again.
+the same seed draws the same sample again.  A document that is larger than what is left is passed over.
 
 No source is ever sorted in one task.  The cut in the ranking is found by summing words in bins of
 the rank, then in finer bins of the one bin where the target is reached.
@@ -21,6 +21,8 @@ from fieldops.session import checkpoint_root
 
 MAX_COPIES = 2
 _BINS = 4096
+#: So often the ranking is followed on below documents that are too large for what is left.
+TURNS = 3
 
 
 def word_count(text: Column) -> Column:
@@ -107,9 +109,10 @@ def draw_mix(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), share: fl
     copies = _mixed(documents, weights, share, None, seed).where("copies > 0").select(
         F.col("doc_id").alias("_id"), "_key", "copies"
     ).distinct()
-    keyed = documents.withColumn("_text_key", _text_key())
-    drawn = keyed.join(copies, (F.col("_text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*documents.columns)
+    # As one column, the row can't clash with the names used here.
+    keyed = documents.select(F.struct("*").alias("_row"), _text_key().alias("_text_key"))
+    drawn = keyed.join(copies, (F.col("_text_key") == F.col("_key")) & F.col("_row.doc_id").eqNullSafe(F.col("_id")))
+    return drawn.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("_row.*")
 
 
 def _text_key() -> Column:
@@ -145,14 +148,22 @@ def _mixed(documents: DataFrame, weights: Sequence[int], share: float, priority:
         .withColumn("_rank", F.when(p > 0, odds / (1 + odds)))
         .drop("_expected").checkpoint()
     )
-    budget = drawn.groupBy("source").agg(
-        (F.first("target") - F.sum(F.col("_whole") * F.col("size"))).alias("_left")
-    )
-    cuts = _find_cut(drawn.where("_rank IS NOT NULL"), budget)
-    chosen = (
-        drawn.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")), "left")
-        .select("d.*", "_left", (F.col("_rank").isNotNull() & (F.col("_cut").isNull() | (F.col("_rank") < F.col("_cut")))).alias("_in"))
-    )
+    chosen = drawn.withColumn("_in", F.lit(False))
+    spent = (F.col("_whole") + F.col("_in").cast("long")) * F.col("size")
+    left = F.greatest(F.first("target") - F.sum(spent), F.lit(0.0)).alias("_left")
+    for turn in range(TURNS + 1):
+        budget = chosen.groupBy("source").agg(left)
+        chosen = chosen.drop("_left").alias("d").join(budget.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source"))).select("d.*", "_left")
+        if turn == TURNS:
+            break
+        # Documents that are larger than what is left are passed over, and the ranking goes on below them.
+        fits = F.col("_rank").isNotNull() & ~F.col("_in") & (F.col("size") <= F.col("_left"))
+        cuts = _find_cut(chosen.where(fits).select("source", "size", "_rank"), budget).select("source", "_cut")
+        taken = F.col("_in") | (fits & (F.col("_cut").isNull() | (F.col("_rank") < F.col("_cut"))))
+        chosen = (
+            chosen.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")), "left")
+            .select("d.*", taken.alias("_now")).drop("_in").withColumnRenamed("_now", "_in").checkpoint()
+        )
     # The document that brings the source nearest to its target, if one does.
     miss = F.abs(F.col("_left") - F.col("size"))
     last = (
