@@ -37,8 +37,8 @@ _KEY = re.compile(r"(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{16,}|AKIA[0-9A-Z]{16}")
 _DIGIT = re.compile(r"[0-9]")
 _IDENTIFIER = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_+/-"
 _IDENTIFIER_REST = re.compile(r"[A-Za-z0-9_+/-]*")
-#: A label: a word with a colon, an equals sign or a hash, and perhaps an opening quote.
-_LABEL = re.compile(r"([^\W\d_]{2,30})(\x20?[:=#]\x20?[\"']?)$")
+#: A label: a word and how it leads to what follows it, as in ``key=``, ``"key": "`` or ``key is``.
+_LABEL = re.compile(r"([^\W\d_]{2,30})[\"'`]?(?:\x20?([:=#]|=>|:=)\x20?|\x20(is|was)\x20)[\"'`]?$")
 SHORTEST_IDENTIFIER = 6
 
 
@@ -58,6 +58,11 @@ def _luhn(digits: str) -> bool:
     return (sum(doubled) + sum(map(int, digits[::-2]))) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def find_formats(text: str) -> list[tuple[int, int, int]]:
     """Entities of fixed format as ``(number of the kind, start, end)``, by kind, then start.
 
@@ -77,7 +82,7 @@ def find_formats(text: str) -> list[tuple[int, int, int]]:
             at = text.find("@", max(at + 1, done))
     if not _DIGIT.search(text):
         return found
-    found += [(1, m.start(), m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups())]
+    found += [(1, m.start(), m.end()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m.groups())]
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 16:
             digits = match.group().replace(" ", "").replace("-", "")
@@ -90,7 +95,7 @@ def find_formats(text: str) -> list[tuple[int, int, int]]:
 
 def _label(text: str, start: int) -> str | None:
     match = _LABEL.search(text, max(0, start - 40), start)
-    return match.group(1).lower() + match.group(2).strip() if match else None
+    return match[1].lower() + (match[2] or " " + match[3]) if match else None
 
 
 def find_identifiers(text: str, known: list[tuple[int, int, int]]) -> list[tuple[str | None, str, int, int, bool, bool]]:
@@ -199,18 +204,21 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
         find_personal_data(documents).where(F.size("spans") > 0)
         .groupBy("text_md5").agg(F.first("spans").alias("_spans"))
     )
-    columns = documents.columns
-    keyed = documents.withColumn("_md5", F.md5("text"))
-    joined = keyed.join(found, keyed["_md5"] == found["text_md5"], "left").select(*columns, "_spans")
+    # As one column, the row can't clash with the names used here.
+    keyed = documents.select(F.struct("*").alias("_row"), F.md5("text").alias("_md5"))
+    joined = keyed.join(found, keyed["_md5"] == found["text_md5"], "left").select("_row", "_spans")
     schema = documents.schema
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        rows = (
+            pa.RecordBatch.from_arrays([*b.column("_row").flatten(), b.column("_spans")], names=[*schema.names, "_spans"]) for b in batches
+        )
+        for part in slices(rows):
             texts = part.column("text").to_pylist()
-            for row, spans in enumerate(part.column("_spans").to_pylist()):
+            for row, spans in enumerate(part.columns[-1].to_pylist()):
                 if spans:
                     texts[row] = _masked(texts[row], spans)
-            columns = {name: part.column(name) for name in schema.names}
+            columns = dict(zip(schema.names, part.columns))
             columns["text"] = pa.array(texts, part.column("text").type)
             if "n_chars" in columns:
                 columns["n_chars"] = pc.utf8_length(columns["text"]).cast(columns["n_chars"].type)
