@@ -420,7 +420,9 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
 
     It is the row with the least ``doc_id``; of rows with equal ids and texts, any one.
     """
-    kept = _classes(documents).where("kept").select(F.col("doc_id").alias("_id"), F.col("key").alias("_text_key")).distinct()
-    keyed = documents.withColumn("_key", F.md5(F.coalesce("text", F.lit(""))))
-    chosen = keyed.join(kept, (F.col("_key") == F.col("_text_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return chosen.dropDuplicates(["_key", "doc_id"]).select(*documents.columns)
+    kept = _classes(documents).where("kept").select(F.xxhash64("key", "doc_id").alias("_id"), "key").distinct()
+    # As one column, the row can't clash with the names used here.
+    keyed = documents.select(F.struct("*").alias("_row"), F.md5(F.coalesce("text", F.lit(""))).alias("_key"), "doc_id")
+    keyed = keyed.select("_row", "_key", F.xxhash64("_key", "doc_id").alias("_this"))
+    chosen = keyed.join(kept, (F.col("_this") == F.col("_id")) & (F.col("_key") == F.col("key")), "left_semi")
+    return chosen.dropDuplicates(["_key", "_this"]).select("_row.*")

@@ -18,13 +18,16 @@ from fieldops.llm import (
 )
 from fieldops.llm.text_bytes import Texts
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, range string, key string, place string"
+SCHEMA = (
+    "doc_id long, text string, lang string, source string, n_chars long, range string, key string, place string, "
+    "copies string, text_md5 string, _id string, _row string, _spans string"
+)
 WORDS = [f"w{i}ord" for i in range(400)]
 
 
 def _documents(spark, rows):
     """Rows of ``(doc_id, text, source)``, with extra columns named like those used inside."""
-    full = [(i, t, "en", s, None if t is None else len(t), "x", "y", "z") for i, t, s in rows]
+    full = [(i, t, "en", s, None if t is None else len(t), *"stuvwxyz") for i, t, s in rows]
     return spark.createDataFrame(full, SCHEMA).repartition(3)
 
 
@@ -35,7 +38,7 @@ def rows():
     return [
         (1, long_text, "b"), (2, long_text, "a"), (3, changed, "a"), (4, None, None), (5, "", "c"),
         (None, "no id  two spaces\n\n\tand é accents", "b"), (7, "short", "a"), (7, "short", "a"),
-        (8, " ".join(WORDS[::-1]) * 3, "b"), (9, "!!! ???", "a"), (10, "<|endoftext|> x" * 5 + " ", None),
+        (8, " ".join(WORDS[::-1]) * 3, "b"), (11, "KİŞİ. İYİ! ŞEHİR", "b"), (9, "!!! ???", "a"), (10, "<|endoftext|> x" * 5 + " ", None),
     ]
 
 
@@ -83,6 +86,34 @@ def test_mix_reaches_its_targets(spark, empty):
     assert all(t <= 2 * size and abs(t - taken) <= 7 for size, (t, taken) in sizes.items())
     assert sorted(got) == sorted(mixing.mix_sources(_documents(spark, rows[::-1])).collect())
     assert mixing.mix_sources(empty).count() == 0
+    drawn = mixing.draw_mix(_documents(spark, rows))
+    assert drawn.columns == _documents(spark, []).columns and drawn.count() == sum(r.copies for r in got)
+
+
+def _plain_targets(sizes, weights=(5, 2, 1), share=1.5):
+    """Targets by handing out what is left, again and again, to the sources below their limit."""
+    names = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    target, left = dict.fromkeys(names, 0.0), share * sum(sizes.values())
+    while left > 1e-9 and (free := [s for s in names if target[s] < 2 * sizes[s] - 1e-9]):
+        part, left = left / sum(weight[s] for s in free), 0.0
+        for s in free:
+            target[s] += part * weight[s]
+            left += max(0.0, target[s] - 2 * sizes[s])
+            target[s] = min(target[s], 2.0 * sizes[s])
+    return target
+
+
+def test_one_very_long_document_does_not_upset_the_targets(spark):
+    rows = [(100 * s + i, "word " * (2000 if i == 0 else 10), f"s{s:02d}") for s in range(20) for i in range(100)]
+    got = mixing.mix_sources(_documents(spark, rows)).collect()
+    taken = Counter()
+    for r in got:
+        taken[r.doc_id // 100] += r.taken
+    want = _plain_targets({f"s{s:02d}": 2000 + 990 for s in range(20)})
+    want = dict(enumerate(want.values()))
+    assert {r.doc_id // 100: r.target for r in got} == pytest.approx(want)
+    assert all(abs(taken[s] - want[s]) <= 10 for s in range(20)), (taken, want)
 
 
 def test_packing_keeps_every_token_once(documents, empty, rows):
@@ -123,10 +154,10 @@ def test_all_fingerprints_within_the_radius_are_found(spark):
 
 def test_near_duplicates_share_a_class(documents, empty):
     got = near_duplicates.near_duplicate_classes(documents).collect()
-    assert {r.doc_id: r.class_id for r in got} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, None: None, 7: 7, 8: 8, 9: 9, 10: 10}
+    assert {r.doc_id: r.class_id for r in got} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, None: None, 7: 7, 8: 8, 9: 9, 10: 10, 11: 11}
     kept = near_duplicates.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 7, 8, 9, 10]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 7, 8, 9, 10, 11]
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
@@ -212,7 +243,7 @@ def test_shards_are_even_and_stable():
 
 def test_every_row_gets_a_shard(documents, empty):
     got = sharding.assign_shards(documents, ["a", "b"], table_size=101).collect()
-    assert len(got) == 11 and all(r.shard in "ab" for r in got)
+    assert len(got) == 12 and all(r.shard in "ab" for r in got)
     assert sharding.assign_shards(empty, ["a", "b"], table_size=101).count() == 0
 
 
@@ -229,6 +260,21 @@ def test_personal_data_by_format_and_by_label(spark, empty):
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents).collect()}
     assert masked[11] == "password=<secret>" and masked[13] is None
     assert personal_data.find_personal_data(empty).count() == 0
+    assert personal_data.find_formats("0" * 5000 + "1.2.3.4 1.2.3.0256") == [(1, 0, 5007)]
+
+
+def test_learned_labels_find_planted_secrets(spark):
+    """Keys, passwords and tokens are made up; a third of each label's are seeds, which teach the label."""
+    rng = np.random.default_rng(12)
+    forms = ['{"password": "%s"}', "token=%s", "the pin is %s today", "api key := '%s'"]
+    rows, planted = [], set()
+    for i in range(240):
+        value = f"{rng.integers(16**15, 16**16 - 1, dtype=np.uint64):016x}a" if i % 3 == 0 else f"x{i}yz{i}w"
+        rows.append((i, f"log line {i} " + forms[i % 4] % value, "a"))
+        planted.add(i)
+    rows += [(1000 + i, f"order number: {i}00123 in room{i:04d}", "a") for i in range(200)]
+    found = {r.doc_id for r in personal_data.find_personal_data(_documents(spark, rows)).collect() if r.spans}
+    assert len(found & planted) >= 0.9 * len(planted) and not found - planted
 
 
 def test_vector_search_equals_brute_force(spark):
@@ -247,6 +293,15 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_large_components_give_exact_scores():
+    vectors = np.array([[3_000_001, 2_999_999], [2_999_999, 3_000_001], [3_000_001, 3_000_000], [5, 7]]) * 100
+    ids = np.arange(4)
+    got = vector_search.best_in_shard(vectors, ids, vectors, ids, 2)
+    exact = [[sum(int(a) * int(b) for a, b in zip(v, w)) for w in vectors] for v in vectors]
+    want = [(q, i, -s) for q in range(4) for s, i in sorted((-exact[q][i], i) for i in range(4) if i != q)[:2]]
+    assert got == want
+
+
 def test_texts_of_a_sliced_column():
     texts = Texts(pa.array(["skip", "one two", None, "three"]).slice(1))
     starts, ends, owner = texts.words()
