@@ -56,3 +56,8 @@ def utc_date(ts: Column | str) -> Column:
 def utc_second(ts: Column | str) -> Column:
     """An instant truncated to the whole second."""
     return F.timestamp_micros(_floor_to(F.unix_micros(_col(ts)), MICROS_PER_SECOND))
+
+
+def opening(day: Column | str = "data_abertura_os", time: Column | str = "hora_abertura_os") -> Column:
+    """The wall-clock opening time of a worklist row, from its date and its time as text."""
+    return F.concat(_col(day).cast("string"), F.lit(" "), _col(time)).cast("timestamp_ntz")

@@ -23,7 +23,9 @@ from fieldops.functions.temporal import opened_time as opened_time_expr
 from fieldops.operators import branches, filters, lookups, ranking
 from fieldops.operators.merge import default_annotations as default_annotations_op
 from fieldops.plans import annotations as notes
-from fieldops.plans import changes, export, quality, refresh, reports, signals, worklist
+from fieldops.plans import (
+    changes, cities, coverage, export, history, incidents, quality, refresh, reports, signals, worklist,
+)
 from fieldops.session import scratch_path
 from fieldops.sources.store import SnapshotStore
 from fieldops.sources.warehouse import Sources, load_sources, read_table, table_path
@@ -286,6 +288,13 @@ def unmapped_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def propose_city_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A region for each city spelling without one, from the closest known spelling."""
+    return cities.propose_city_regions(
+        unmapped_cities(spark, source_dir), read_table(spark, source_dir, "city_regions")
+    )
+
+
 def unclassified_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Descriptions the category lookup does not know, with order counts."""
     return quality.unclassified_descriptions(
@@ -307,6 +316,11 @@ def latest_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.latest_order_state(read_table(spark, source_dir, "order_changes"))
 
 
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state of every order, with the time from which and until which it held."""
+    return history.order_history(read_table(spark, source_dir, "order_changes"))
+
+
 # -- snapshot store -------------------------------------------------------------------------
 
 
@@ -441,6 +455,33 @@ def technician_workload(
     return reports.technician_workload(worklist_by_day(spark, source_dir, first, last, suffix))
 
 
+def outage_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bursts of repair orders from several subscribers behind one access device."""
+    return incidents.outage_incidents(worklist_by_day(spark, source_dir))
+
+
+def repair_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long repairs take per region and cause, orders still waiting included."""
+    return reports.repair_times(worklist_by_day(spark, source_dir))
+
+
+def faulty_boxes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution boxes with the chance that so many of their subscribers need repairs."""
+    return reports.faulty_boxes(plan_golden_record(spark, source_dir), worklist_by_day(spark, source_dir))
+
+
+def missing_repairs(
+    spark: SparkSession, source_dir: str, first: dt.date = SPAN_FIRST, last: dt.date = SPAN_LAST
+) -> DataFrame:
+    """Live repair orders of the span that reach no worklist, and the step at which they drop out."""
+    return coverage.missing_repairs(_sources(spark, source_dir), first, last, LOGIN_SUFFIX)
+
+
+def locate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A location for orders without one, from other contracts on the same fibre terminal."""
+    return coverage.locate_orders(_sources(spark, source_dir), SPAN_FIRST, SPAN_LAST, LOGIN_SUFFIX)
+
+
 def unreviewed_backlog(
     spark: SparkSession, source_dir: str, as_of: dt.date = SPAN_LAST, days: int = 7
 ) -> DataFrame:

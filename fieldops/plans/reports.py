@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldops.functions.codes import int_code_text
 from fieldops.functions.logins import is_blank
+from fieldops.functions.temporal import opening
 from fieldops.operators.sequencing import number_rows
 
 
@@ -127,3 +131,93 @@ def outdated_snapshot_orders(worklist: DataFrame, current: DataFrame) -> DataFra
     return stored.join(now, "so").where(~same).select(
         "snapshot_date", "so", "stored_status", "current_status", "stored_finish", "current_finish", "observed_at"
     )
+
+
+def repair_times(worklist: DataFrame, target: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Per region and reported cause: orders, finished ones, share done in time, and the median wait.
+
+    An order's wait runs from its opening to its finish; of several rows in a group the shortest counts,
+    and a finish before the opening counts as none.  ``on_time`` is the share of all orders, finished or
+    not, whose wait is at most ``target``.  ``median_hours`` is the time within which half of all orders
+    were finished, or NULL if fewer were.  A missing region or cause is a group of its own.
+
+    The median is looked for among counts: first the hour of waiting that holds it, then its place
+    there.  So a group with very many orders is never sorted in one task.
+    """
+    group = ("Regional", "causa")
+    wait = F.unix_micros(F.col("data_finalizacao_os").cast("timestamp")) - F.unix_micros(opening().cast("timestamp"))
+    orders = worklist.groupBy(*group, "so").agg(F.min(F.when(wait >= 0, wait)).alias("_wait"))
+    hours = orders.withColumn("_hour", F.floor(F.col("_wait") / 3_600_000_000)).groupBy(*group, "_hour").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_wait") <= target // dt.timedelta(microseconds=1)).alias("_on_time")
+    )
+    summed = hours.groupBy(*group).agg(
+        F.sum("_n").alias("orders"), F.coalesce(F.sum(F.when(F.col("_hour").isNotNull(), F.col("_n"))), F.lit(0)).alias("finished"),
+        F.sum("_on_time").alias("_on_time"),
+    )
+    same = lambda a, b: a["Regional"].eqNullSafe(b["Regional"]) & a["causa"].eqNullSafe(b["causa"])
+    # The hour in which the middle order was finished, and its place among that hour's orders.
+    before = F.sum("_n").over(Window.partitionBy(*group).orderBy("_hour")) - F.col("_n")
+    reached = hours.where("_hour IS NOT NULL").withColumn("_before", before).alias("h")
+    place = F.ceil(F.col("s.orders") / 2) - F.col("h._before")
+    middle = reached.join(summed.alias("s"), F.col("h.Regional").eqNullSafe(F.col("s.Regional")) & F.col("h.causa").eqNullSafe(F.col("s.causa"))).where(
+        place.between(1, F.col("h._n"))
+    ).select("h.Regional", "h.causa", F.col("h._hour").alias("_middle"), place.alias("_place"))
+    there = orders.join(middle, same(orders, middle) & (F.floor(orders["_wait"] / 3_600_000_000) == middle["_middle"])).select(
+        orders["Regional"], orders["causa"], "_wait", "_place", F.row_number().over(
+            Window.partitionBy(orders["Regional"], orders["causa"]).orderBy("_wait")
+        ).alias("_at"),
+    ).where("_at = _place")
+    return summed.join(there, same(summed, there), "left").select(
+        summed["Regional"], summed["causa"], "orders", "finished", (F.col("_on_time") / F.col("orders")).alias("on_time"),
+        (F.col("_wait") / 3_600_000_000).alias("median_hours"),
+    )
+
+
+def chance_of_at_least(affected: int, subscribers: int, share: float) -> float:
+    """Probability that at least ``affected`` of ``subscribers`` are hit if each is with probability ``share``."""
+    if affected <= 0 or share >= 1:
+        return 1.0
+    if share <= 0:
+        return 0.0
+    odds = share / (1 - share)
+
+    def tail(first: int, step: int) -> float:
+        """The sum of all terms from ``first`` on, away from the largest one."""
+        term = math.exp(
+            math.lgamma(subscribers + 1) - math.lgamma(first + 1) - math.lgamma(subscribers - first + 1)
+            + first * math.log(share) + (subscribers - first) * math.log1p(-share)
+        )
+        total, k = 0.0, first
+        while 0 <= k <= subscribers and term > total * 1e-17:
+            total += term
+            term *= (subscribers - k) / (k + 1) * odds if step > 0 else k / (subscribers - k + 1) / odds
+            k += step
+        return total
+
+    if affected > subscribers * share:
+        return min(1.0, tail(affected, 1))
+    return max(0.0, 1.0 - tail(affected - 1, -1))
+
+
+def faulty_boxes(golden: DataFrame, worklist: DataFrame) -> DataFrame:
+    """Per distribution box: subscribers, those with a repair order, and how likely chance alone gives so many.
+
+    ``golden`` holds one network record per login.  Active subscribers behind a known device are counted;
+    a box is a device with a feeder and a box number, either of which may be missing.  ``chance`` is
+    small where a box has more affected subscribers than the average share of all boxes explains.
+    """
+    types = {f.name: f.dataType for f in golden.schema.fields}
+    active = golden.where((F.col("status_plano_usuario") == "ATIVO") & F.col("hostname").isNotNull() & ~is_blank("login"))
+    hit = worklist.select(F.col("final_login").alias("login"), F.lit(1).alias("_hit")).distinct()
+    box = ["hostname", *[int_code_text(c, types[c], c).alias(c) for c in ("primaria", "caixa")]]
+    boxes = active.join(hit, "login", "left").groupBy(*box).agg(
+        F.count(F.lit(1)).alias("subscribers"), F.count("_hit").alias("affected")
+    )
+    share = boxes.agg((F.sum("affected") / F.sum("subscribers")).alias("_share"))
+
+    @F.pandas_udf("double")
+    def chance(affected: pd.Series, subscribers: pd.Series, share: pd.Series) -> pd.Series:
+        return pd.Series([chance_of_at_least(*x) for x in zip(affected, subscribers, share)], dtype=float)
+
+    # One row with the share joins all boxes.
+    return boxes.join(F.broadcast(share)).select(*boxes.columns, chance("affected", "subscribers", "_share").alias("chance"))

@@ -1,8 +1,8 @@
 """Declared-schema reads of warehouse source tables.
 
 Every source is read with its declared schema (``fieldops.schemas.SOURCE_SCHEMAS``).  The
-stored schema is compared with the declared one before any row is read: a missing column or a
-column of another type is an error, never a silent NULL or a guessed type.  Rows are returned
+stored schema of every file is compared with the declared one before any row is read: a missing
+column or a column of another type is an error, never a silent NULL or a guessed type.  Rows are returned
 exactly as stored, repeats included.  Column pruning and filters applied by callers reach the
 Parquet scan, because the read is a plain ``spark.read`` followed by a projection.
 """
@@ -10,8 +10,10 @@ Parquet scan, because the read is a plain ``spark.read`` followed by a projectio
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -46,6 +48,47 @@ def _check_schema(table: str, actual: T.StructType, declared: T.StructType, file
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+#: Files of a table whose footers one task reads.
+FILES_TOGETHER = 100
+#: Files (with the schema they were declared to have) that this process has found to be right.
+_right_files: set[tuple[str, str]] = set()
+
+
+def _footer_schemas(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The stored schema of each Parquet file as JSON, or NULL where Python can't open the file."""
+    import pyarrow.fs
+    import pyarrow.parquet
+    from pyspark.sql.pandas.types import from_arrow_schema
+
+    def stored(uri: str) -> str | None:
+        try:
+            files, path = pyarrow.fs.FileSystem.from_uri(uri)
+            with files.open_input_file(path) as file:
+                return from_arrow_schema(pyarrow.parquet.read_schema(file), prefer_timestamp_ntz=True).json()
+        except Exception:  # a store or a type that only Spark knows; Spark then reads the footer
+            return None
+
+    for frame in frames:
+        yield pd.DataFrame({"file": frame["file"], "stored": [stored(uri) for uri in frame["file"]]})
+
+
+def _check_every_file(spark: SparkSession, table: str, df: DataFrame, declared: T.StructType) -> None:
+    """Compare the schema of each Parquet file of ``df`` with the declared one, in a distributed job.
+
+    Spark takes the schema of a table from one of its files, and a column that others lack would read
+    as NULL.  A file is read once; later reads of the table check new files only.
+    """
+    wanted = declared.json()
+    stored_files = df.inputFiles()
+    files = [f for f in stored_files if (f, wanted) not in _right_files]
+    if files and len(stored_files) > 1:
+        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(-(-len(files) // FILES_TOGETHER))
+        for row in listed.mapInPandas(_footer_schemas, "file string, stored string").toLocalIterator():
+            stored = T._parse_datatype_json_string(row.stored) if row.stored else spark.read.parquet(row.file).schema
+            _check_schema(f"{table} ({row.file})", stored, declared)
+    _right_files.update((f, wanted) for f in files)
+
+
 def scan_source(
     spark: SparkSession,
     table: str,
@@ -57,19 +100,24 @@ def scan_source(
 ) -> DataFrame:
     """Read one source table with its declared schema, every row and column as stored.
 
-    ``location`` is a file path for file formats.  With ``fmt="jdbc"`` the options carry the
+    ``location`` is a file path for file formats.  Every Parquet file there must have all columns.  With
+    ``fmt="jdbc"``, times without a zone are read as such, and the options carry the
     connection (``url``, ``dbtable`` or ``query``, and optionally ``partitionColumn``,
     ``lowerBound``, ``upperBound``, ``numPartitions`` for a partitioned read); credentials
     are the caller's.
     """
     declared = schema or SOURCE_SCHEMAS[table]
-    reader = spark.read.format(fmt).options(**(options or {}))
+    defaults = {"preferTimestampNTZ": "true"} if fmt == "jdbc" else {}
+    reader = spark.read.format(fmt).options(**(defaults | (options or {})))
     if location is None:
         df = reader.load()
         _check_schema(table, df.schema, declared, files=False)
         return df.select(*[f.name for f in declared.fields])
     _check_schema(table, reader.load(location).schema, declared)
-    return reader.schema(declared).load(location)
+    df = reader.schema(declared).load(location)
+    if fmt == "parquet":
+        _check_every_file(spark, table, df, declared)
+    return df
 
 
 @dataclass(frozen=True)

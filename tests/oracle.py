@@ -5,12 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parents[1] / "fieldops" / "sql"
-
 TABLES = (
     "service_orders", "order_changes", "tickets", "subscriber_plans", "prospect_plans",
     "prospect_accounts", "annotations", "signal_responses", "city_regions", "service_categories",
@@ -40,7 +37,3 @@ def duckdb_rows(sql: str, table_dir: str) -> tuple[list[str], Counter]:
 
 def spark_rows(df) -> tuple[list[str], Counter]:
     return list(df.columns), rows_of(df.collect())
-
-
-def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +51,23 @@ def test_wall_clock_timestamps_read_without_ntz_inference(spark, data_root, tmp_
         spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
     again = scan_source(spark, "service_orders", os.path.join(data_root, "sf0.001", "service_orders.parquet"))
     assert again.orderBy("so").first() == first
+
+
+@pytest.mark.parametrize("whole_first", [True, False])
+def test_every_file_of_a_table_is_checked(spark, tmp_path, whole_first):
+    """One file lacks a column; Spark itself would read it as NULL there."""
+    path = tmp_path / "tickets"
+    path.mkdir()
+    whole = {"numero_protocolo": ["P1"], "id_cliente_contrato": [1], "adminversion": [3], "primeiro_procedimento": ["x"]}
+    types = {"numero_protocolo": "string", "id_cliente_contrato": "int64", "adminversion": "int32", "primeiro_procedimento": "string"}
+
+    def write(name, columns):
+        pq.write_table(pa.table({c: pa.array(whole[c], types[c]) for c in columns}), path / name)
+
+    write("part-0.parquet" if whole_first else "part-1.parquet", list(whole))
+    assert scan_source(spark, "tickets", str(path)).count() == 1
+    write("part-1.parquet" if whole_first else "part-0.parquet", [c for c in whole if c != "adminversion"])
+    with pytest.raises(SchemaMismatch, match="missing column adminversion"):
+        scan_source(spark, "tickets", str(path))
+    write("part-1.parquet" if whole_first else "part-0.parquet", list(whole))
+    assert scan_source(spark, "tickets", str(path)).count() == 2
