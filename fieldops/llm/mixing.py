@@ -4,7 +4,8 @@ Every source gets a target number of words.  Its documents first get the whole c
 target pays for; the rest is filled by Pareto order sampling: documents are ranked by random odds
 ``u / (1 - u)`` divided by their inclusion odds ``p / (1 - p)``, and the first ones are taken until
 the source's words are used up.  That draws a sample of fixed size with unequal probabilities, and
-the same seed draws the same sample again.  A document that is larger than what is left is passed over.
+the same seed draws the same sample again.  A document that is larger than what is left is passed over, and one that the
+others can't make up for is taken first.
 
 No source is ever sorted in one task.  The cut in the ranking is found by summing words in bins of
 the rank, then in finer bins of the one bin where the target is reached.
@@ -115,6 +116,12 @@ def draw_mix(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), share: fl
     return drawn.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("_row.*")
 
 
+def _beside(rows: DataFrame, of_source: DataFrame) -> DataFrame:
+    """The rows with what a table has for their source, or nulls."""
+    added = [f"s.{c}" for c in of_source.columns if c != "source"]
+    return rows.alias("r").join(of_source.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")), "left").select("r.*", *added)
+
+
 def _text_key() -> Column:
     return F.md5(F.coalesce("text", F.lit("")))
 
@@ -150,20 +157,32 @@ def _mixed(documents: DataFrame, weights: Sequence[int], share: float, priority:
     )
     chosen = drawn.withColumn("_in", F.lit(False))
     spent = (F.col("_whole") + F.col("_in").cast("long")) * F.col("size")
-    left = F.greatest(F.first("target") - F.sum(spent), F.lit(0.0)).alias("_left")
-    for turn in range(TURNS + 1):
-        budget = chosen.groupBy("source").agg(left)
-        chosen = chosen.drop("_left").alias("d").join(budget.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source"))).select("d.*", "_left")
-        if turn == TURNS:
-            break
+    undecided = F.col("_rank").isNotNull() & ~F.col("_in")
+
+    def with_budget(rows: DataFrame) -> DataFrame:
+        """Words left of each source's target, and words of all documents that may still be taken."""
+        budget = rows.groupBy("source").agg(
+            F.greatest(F.first("target") - F.sum(spent), F.lit(0.0)).alias("_left"),
+            F.coalesce(F.sum(F.when(undecided, F.col("size"))), F.lit(0)).alias("_room"),
+        )
+        return _beside(rows, budget)
+
+    for _ in range(TURNS):
+        chosen = with_budget(chosen)
+        # Without such a document, all others together would not reach the target.
+        size, left, room = (F.col(c) for c in ("size", "_left", "_room"))
+        needed = undecided & (left > 0) & (size > room - left) & ((size <= left) | (room < 2 * left))
+        first = chosen.where(needed).groupBy("source").agg(F.min(F.struct("_rank", "_key", "size")).alias("_need"))
+        chosen = _beside(chosen, first).withColumn("_left", left - F.coalesce("_need.size", F.lit(0)))
+        is_first = F.coalesce((F.col("_rank") == F.col("_need._rank")) & (F.col("_key") == F.col("_need._key")), F.lit(False))
+        chosen = chosen.withColumn("_in", F.col("_in") | is_first).drop("_need", "_room").checkpoint()
         # Documents that are larger than what is left are passed over, and the ranking goes on below them.
-        fits = F.col("_rank").isNotNull() & ~F.col("_in") & (F.col("size") <= F.col("_left"))
+        fits = undecided & (size <= left)
+        budget = chosen.groupBy("source").agg(F.first("_left").alias("_left"))
         cuts = _find_cut(chosen.where(fits).select("source", "size", "_rank"), budget).select("source", "_cut")
-        taken = F.col("_in") | (fits & (F.col("_cut").isNull() | (F.col("_rank") < F.col("_cut"))))
-        chosen = (
-            chosen.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")), "left")
-            .select("d.*", taken.alias("_now")).drop("_in").withColumnRenamed("_now", "_in").checkpoint()
-        )
+        chosen = _beside(chosen, cuts).withColumn("_in", F.col("_in") | (fits & (F.col("_cut").isNull() | (F.col("_rank") < F.col("_cut")))))
+        chosen = chosen.drop("_cut", "_left").checkpoint()
+    chosen = with_budget(chosen)
     # The document that brings the source nearest to its target, if one does.
     miss = F.abs(F.col("_left") - F.col("size"))
     last = (

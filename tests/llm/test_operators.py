@@ -105,15 +105,14 @@ def _plain_targets(sizes, weights=(5, 2, 1), share=1.5):
 
 
 def test_one_very_long_document_does_not_upset_the_targets(spark):
-    rows = [(100 * s + i, "word " * (2000 if i == 0 else 10), f"s{s:02d}") for s in range(20) for i in range(100)]
+    rows = [(1000 * s + i, "word " * (5000 if i == 0 else 10), f"s{s:02d}") for s in range(18) for i in range(300)]
     got = mixing.mix_sources(_documents(spark, rows)).collect()
     taken = Counter()
     for r in got:
-        taken[r.doc_id // 100] += r.taken
-    want = _plain_targets({f"s{s:02d}": 2000 + 990 for s in range(20)})
-    want = dict(enumerate(want.values()))
-    assert {r.doc_id // 100: r.target for r in got} == pytest.approx(want)
-    assert all(abs(taken[s] - want[s]) <= 10 for s in range(20)), (taken, want)
+        taken[r.doc_id // 1000] += r.taken
+    want = dict(enumerate(_plain_targets({f"s{s:02d}": 7990 for s in range(18)}).values()))
+    assert {r.doc_id // 1000: r.target for r in got} == pytest.approx(want)
+    assert all(abs(taken[s] - want[s]) <= 10 for s in want), (taken, want)
 
 
 def test_packing_keeps_every_token_once(documents, empty, rows):
