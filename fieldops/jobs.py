@@ -60,7 +60,7 @@ def scan_source(spark: SparkSession, source_dir: str, table: str = "tickets") ->
 
 def opened_on(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Service orders opened on the run date (wall-clock date of the opening time)."""
-    return filters.opened_on(read_table(spark, source_dir, "service_orders"), run_date)
+    return filters.opened_on(read_table(spark, source_dir, "service_orders", with_day=True), run_date)
 
 
 def keep_repairs(spark: SparkSession, source_dir: str) -> DataFrame:

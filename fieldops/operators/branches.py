@@ -22,7 +22,7 @@ ORDER_COLUMNS = (
     "descricao_regiao", "cidade", "data_agendamento", "data_abertura_os", "data_finalizacao_os",
 )
 
-#: Number of join keys that rows without a contract id are dealt over.
+#: Number of join keys that rows without a contract id or a login are dealt over.
 SPARE_KEYS = 10_000
 
 
@@ -150,13 +150,18 @@ def join_secondary_login(resolved: DataFrame, plans: DataFrame, suffix: str) ->
 
 
 def join_network(resolved: DataFrame, golden: DataFrame) -> DataFrame:
-    """Attach the golden network record whose login equals ``final_login`` (NULL never matches)."""
+    """Attach the golden network record whose login equals ``final_login`` (NULL never matches).
+
+    Rows without a login get spare join keys, so that any share of them is dealt over many partitions.
+    """
     g = golden.select(
         F.col("login").alias("_golden_login"), "dslam_projeto", "hostname", "primaria", "caixa",
         F.col("cto_latitude").alias("golden_cto_latitude"),
         F.col("cto_longitude").alias("golden_cto_longitude"),
     )
-    joined = resolved.join(g, resolved["final_login"] == g["_golden_login"], "left")
+    login = resolved["final_login"]
+    spare = F.pmod(F.hash(resolved["so"]), F.lit(SPARE_KEYS)).cast("string")
+    joined = resolved.join(g, (F.coalesce(login, spare) == g["_golden_login"]) & login.isNotNull(), "left")
     return joined.drop("_golden_login")
 
 

@@ -17,6 +17,9 @@ REPAIR_DESCRIPTIONS = (
 # Order statuses that take an order off the worklist.
 EXCLUDED_STATUSES = ("Cancelado", "Interrompido")
 
+# Partition column of orders that are stored by the day on which they were opened.
+OPENED_DAY = "opened_day"
+
 SUBSCRIBER_SYSTEM = 3
 PROSPECT_SYSTEM = 1
 
@@ -26,8 +29,11 @@ def opened_between(orders: DataFrame, first: dt.date, last: dt.date, column: str
 
     Written as a half-open timestamp range, which reaches the Parquet scan as a pushed filter;
     Parquet doesn't skip row groups by wall-clock timestamps.  The bounds are dates cast to wall-clock
-    midnights, so the session time zone never shifts them.
+    midnights, so the session time zone never shifts them.  Of orders stored by opening day
+    (``OPENED_DAY``), only the files of these days are read; the column itself is dropped.
     """
+    if OPENED_DAY in orders.columns:
+        orders = orders.where(F.col(OPENED_DAY).between(F.lit(first), F.lit(last))).drop(OPENED_DAY)
     start = F.lit(first).cast("timestamp_ntz")
     end = F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz")
     c = F.col(column)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.functions.texts import fold
-from fieldops.operators.branches import fill_from, join_network
+from fieldops.operators.branches import ORDER_COLUMNS, fill_from, join_network
 from fieldops.operators.filters import (
     EXCLUDED_STATUSES, PROSPECT_SYSTEM, REPAIR_DESCRIPTIONS, SUBSCRIBER_SYSTEM, opened_between, require_login,
 )
@@ -40,7 +40,7 @@ def missing_repairs(sources: Sources, first: dt.date, last: dt.date, suffix: str
     ``STEPS`` that none of the order's rows passes, among those that passed the steps before.
     """
     orders = sources.service_orders
-    span = opened_between(orders, first, last).union(orders.where("data_abertura_os IS NULL"))
+    span = opened_between(orders, first, last).select(*ORDER_COLUMNS).union(orders.where("data_abertura_os IS NULL").select(*ORDER_COLUMNS))
     live = span.where(F.col("status_os").isNull() | ~F.col("status_os").isin(*EXCLUDED_STATUSES))
     rows = _like_repairs(live).select("so", "numero_protocolo", "descricao", "status_os", "data_abertura_os").distinct()
 

@@ -17,7 +17,8 @@ For a single day the dimension tables are first cut down to the keys that day ne
 (``prune_dimensions``): the ticket numbers of the day's orders, their contract ids and their
 final logins.  The cut is a semi join whose key side is broadcast only after its size has been
 checked, and shuffled otherwise; the golden record is then ranked over the plan rows of the
-day's logins only, instead of over the whole plan table.
+day's logins only, instead of over the whole plan table.  What is left of a day is checkpointed, so
+each source table is read once, and the plan table once more for the golden record.
 """
 
 from __future__ import annotations
@@ -141,16 +142,17 @@ def prune_dimensions(sources: Sources) -> Sources:
 
     The day's ticket numbers and contract ids are materialised once as small key sets; each
     dimension is then scanned once and filtered by a broadcast semi join, so no dimension
-    table is shuffled for a single day.
+    table is shuffled for a single day.  The day's tickets and plans are joined several times, so these
+    few rows are kept.
     """
     tickets = semi_join_keys(
         sources.tickets, "numero_protocolo", day_keys(sources.service_orders, "numero_protocolo")
-    )
+    ).checkpoint()
     contracts = day_keys(tickets, "id_cliente_contrato")
     return replace(
         sources,
         tickets=tickets,
-        subscriber_plans=semi_join_keys(sources.subscriber_plans, "id_planos_usuarios", contracts),
+        subscriber_plans=semi_join_keys(sources.subscriber_plans, "id_planos_usuarios", contracts).checkpoint(),
         prospect_plans=semi_join_keys(sources.prospect_plans, "id_prospeccao_plano", contracts),
         prospect_accounts=semi_join_keys(sources.prospect_accounts, "id_prospeccao_plano", contracts),
     )
@@ -170,12 +172,16 @@ def repair_rows(
 ) -> DataFrame:
     """Worklist rows of the (already date-filtered) orders in ``sources``."""
     orders = repair_filters(sources.service_orders)
+    if prune:
+        checkpoint_root(orders.sparkSession)
+        orders = orders.checkpoint()
     full = sources.with_orders(orders)
     dims = prune_dimensions(full) if prune else full
     resolved = require_login(
         resolved_rows(dims, suffix, carry, with_cause=True, require_contract=True)
     )
     if prune:
+        resolved = resolved.checkpoint()
         logins, few = day_key_set(resolved, "final_login")
         golden = plan_golden_record(semi_join_keys(sources.subscriber_plans, "login", logins))
         if few:

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fieldops.functions.temporal import opened_date
+from fieldops.operators.filters import OPENED_DAY
 from fieldops.schemas import SOURCE_SCHEMAS
 
 
@@ -97,6 +99,7 @@ def scan_source(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     schema: T.StructType | None = None,
+    with_day: bool = False,
 ) -> DataFrame:
     """Read one source table with its declared schema, every row and column as stored.
 
@@ -104,7 +107,8 @@ def scan_source(
     ``fmt="jdbc"``, times without a zone are read as such, and the options carry the
     connection (``url``, ``dbtable`` or ``query``, and optionally ``partitionColumn``,
     ``lowerBound``, ``upperBound``, ``numPartitions`` for a partitioned read); credentials
-    are the caller's.
+    are the caller's.  Partition columns of the storage are left out; ``with_day`` keeps the opening day of
+    orders stored with ``store_orders_by_day``, by which the day filters skip files.
     """
     declared = schema or SOURCE_SCHEMAS[table]
     defaults = {"preferTimestampNTZ": "true"} if fmt == "jdbc" else {}
@@ -117,7 +121,18 @@ def scan_source(
     df = reader.schema(declared).load(location)
     if fmt == "parquet":
         _check_every_file(spark, table, df, declared)
-    return df
+    kept = [OPENED_DAY] if with_day and OPENED_DAY in df.columns else []
+    return df if len(df.columns) == len(declared) + len(kept) else df.select(*declared.fieldNames(), *kept)
+
+
+def store_orders_by_day(orders: DataFrame, location: str) -> None:
+    """Write service orders in one folder for each opening day, replacing what is there.
+
+    One day's worklist then reads that day's files only.  A day's rows are dealt over several files if
+    they are many; orders without an opening time have a folder of their own.
+    """
+    dealt = orders.withColumn(OPENED_DAY, opened_date("data_abertura_os")).hint("rebalance", OPENED_DAY)
+    dealt.write.mode("overwrite").partitionBy(OPENED_DAY).parquet(location)
 
 
 @dataclass(frozen=True)
@@ -154,16 +169,16 @@ def stream_location(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, table: str, with_day: bool = False) -> DataFrame:
     """Declared-schema read of ``<source_dir>/<table>.parquet``."""
-    return scan_source(spark, table, table_path(source_dir, table))
+    return scan_source(spark, table, table_path(source_dir, table), with_day=with_day)
 
 
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:
     """Read the seven worklist inputs from a folder of Parquet tables."""
     return Sources(
         *[
-            read_table(spark, source_dir, name)
+            read_table(spark, source_dir, name, with_day=name == "service_orders")
             for name in (
                 "service_orders", "tickets", "subscriber_plans", "prospect_plans",
                 "prospect_accounts", "city_regions", "service_categories",
