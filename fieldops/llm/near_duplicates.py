@@ -10,7 +10,8 @@ never with all others there.  That joins most classes, but two similar texts may
 texts that lead their buckets, or share no bucket.  So an exact search follows for pairs of texts
 from different classes: runs are put in one order for all texts, rare ones first, and two similar
 texts always share one of the first runs of both (prefix filter).  Texts are first compared with the
-least edited ones that share such a run, which joins large groups, and then with all still apart.
+least edited ones that share such a run, which joins large groups, and then with all still apart, unless
+signatures of their runs show that they differ too much.
 
 Candidates are aligned: the similarity of two texts is the number of labelled runs they have in
 common, in the same order, divided by all that they have.
@@ -42,7 +43,9 @@ FREQUENT = 3
 #: So many leaders are compared with each text before all pairs still apart are.
 LEADERS = 2
 #: Pairs of texts that the exact search looks at together.
-PAIRS_TOGETHER = 1 << 20
+PAIRS_TOGETHER = 1 << 18
+#: Bits of a text's signature.
+BITS = 512
 #: So many keys of texts are sent to all tasks that read the documents.
 KEYS_TO_SEND = 200_000
 #: Members of a bucket's comparison that one task reads along with a copy of the least text.
@@ -91,10 +94,24 @@ def labelled_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return owner, mix64(runs + label * np.uint64(0xD1342543DE82EF95))
 
 
-def sketches(texts: Texts) -> np.ndarray:
-    """One row of ``SKETCHES`` hashes for each text."""
-    owner, runs = labelled_runs(texts)
-    n = len(texts)
+def signatures(owner: np.ndarray, runs: np.ndarray, n: int) -> np.ndarray:
+    """One row of ``BITS`` bits, as 64-bit numbers, for each of ``n`` texts.
+
+    A bit tells whether an odd number of the text's runs fall on it.  Two texts differ in at least as
+    many runs as their signatures differ in bits.
+    """
+    out = np.empty((n, BITS // 64), dtype=np.uint64)
+    for first in range(0, n, 1_000):
+        last = min(n, first + 1_000)
+        here = slice(*np.searchsorted(owner, [first, last]))
+        places = (owner[here] - first) * BITS + (runs[here] >> np.uint64(20)).astype(np.int64) % BITS
+        odd = (np.bincount(places, minlength=(last - first) * BITS) & 1).astype(np.uint8)
+        out[first:last] = np.packbits(odd).view(np.uint64).reshape(last - first, -1)
+    return out
+
+
+def sketches(owner: np.ndarray, runs: np.ndarray, n: int) -> np.ndarray:
+    """One row of ``SKETCHES`` hashes for each of ``n`` texts."""
     # Spare runs that lose against all others stand behind each text, for texts with few runs.
     ends = np.searchsorted(owner, np.arange(n), side="right")
     spare = np.repeat(ends, RUNS_IN_SKETCH)
@@ -269,10 +286,10 @@ def _pairs_of_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
     Rows come sorted by run, then class.  Behind a shared run, both texts must have enough runs left.
     """
-    names = ("run", "class", "id", "place", "size")
+    names = ("run", "class", "id", "place", "size", "signature")
 
     def pairs(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        run, group, ids, place, size = rows
+        run, group, ids, place, size, bits = rows
         new_run = np.append(run[1:] != run[:-1], True)
         new_class = new_run | np.append(group[1:] != group[:-1], True)
         ends = [np.flatnonzero(new)[np.cumsum(new) - new] + 1 for new in (new_class, new_run)]
@@ -285,15 +302,19 @@ def _pairs_of_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             b = ends[0][a] + number - (done - partners)[a]
             left = np.minimum(size[a] - place[a], size[b] - place[b])
             near = left >= SHARED_PART * (size[a] + size[b]) - 1e-9
+            a, b = a[near], b[near]
+            # Similar texts differ in few runs, and so in few bits.
+            near = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= (1 - 2 * SHARED_PART) * (size[a] + size[b]) + 1e-9
             if near.any():
                 a, b = ids[a[near]], ids[b[near]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     waiting: list[list[np.ndarray]] = []
     for batch in batches:
-        rows = [batch.column(name).to_numpy() for name in names]
-        if not len(rows[0]):
+        if not batch.num_rows:
             continue
+        rows = [batch.column(name).to_numpy() for name in names[:-1]]
+        rows.append(batch.column("signature").flatten().to_numpy().reshape(batch.num_rows, -1))
         # The last run of a batch may go on in the next one.
         cut = int(np.searchsorted(rows[0], rows[0][-1]))
         if waiting and (cut or waiting[-1][0][-1] != rows[0][0]):
@@ -310,7 +331,7 @@ def _pairs_of_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _runs_of_classes(first_runs: DataFrame, names: DataFrame, classes: DataFrame) -> DataFrame:
     """``first_runs`` with the ``class`` of each text, where a run stands in several classes."""
     named = names.join(classes.select(F.col("id").alias("key"), "component").hint("merge"), "key", "left").select(
-        "id", F.xxhash64(F.coalesce("component", "key")).alias("class")
+        "id", "signature", F.xxhash64(F.coalesce("component", "key")).alias("class")
     )
     return _mixed(first_runs.join(named.hint("merge"), "id"), "class")
 
@@ -377,19 +398,23 @@ def _classes(documents: DataFrame) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            rows = sketches(Texts(part.column("text"))).view(np.int64)
-            values = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, SKETCHES, dtype=np.int32), rows.ravel())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("key"), values], names=["doc_id", "key", "sketches"])
-
-    sketched = keyed.select("doc_id", "key", "text").mapInArrow(sketch, "doc_id long, key string, sketches array<long>").checkpoint()
+            found = labelled_runs(Texts(part.column("text")))
+            lists = [
+                pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.view(np.int64).ravel())
+                for rows in (sketches(*found, part.num_rows), signatures(*found, part.num_rows))
+            ]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("key"), *lists], names=["doc_id", "key", "sketches", "signature"])
+
+    schema = "doc_id long, key string, sketches array<long>, signature array<long>"
+    sketched = keyed.select("doc_id", "key", "text").mapInArrow(sketch, schema).checkpoint()
     # Equal texts are taken together before anything else; one row stands for them.
-    distinct = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"))
+    distinct = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"), F.first("signature").alias("signature"))
     buckets = distinct.select("key", F.explode("sketches").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("key").alias("a"), F.max("key").alias("_last")).where("a <> _last")
     agreeing = buckets.join(shared.hint("merge"), "bucket").where("key <> a").groupBy(F.col("key").alias("b")).agg(F.min("a").alias("a"))
 
     # Large groups are joined by comparing with leaders first; then all pairs still apart are tried.
-    names = distinct.select(F.xxhash64("key").alias("id"), "key").checkpoint()
+    names = distinct.select(F.xxhash64("key").alias("id"), "key", "signature").checkpoint()
     first_runs = _first_runs(keyed, names.count()).checkpoint()
     led = _with_keys(_pairs_with_leaders(first_runs), names).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = agreeing.select("a", "b").union(led).distinct().checkpoint()
