@@ -23,7 +23,7 @@ from fieldops.session import checkpoint_root
 MAX_COPIES = 2
 _BINS = 4096
 #: So often the ranking is followed on below documents that are too large for what is left.
-TURNS = 3
+TURNS = 2
 
 
 def word_count(text: Column) -> Column:
