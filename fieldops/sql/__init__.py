@@ -16,4 +16,5 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """The whole statement of a job, with the statements it builds on."""
     text = (FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{(\w+)\}", lambda m: f"(\n{statement(m[1])}\n)", text)
+    jobs = "|".join(names())  # other braces belong to the SQL text
+    return re.sub(rf"\{{({jobs})\}}", lambda m: f"(\n{statement(m[1])}\n)", text)
