@@ -3,8 +3,8 @@
     python -m fieldops repair_worklist /data/warehouse --run-date 2024-01-15 --output /data/out/worklist
     python -m fieldops refresh_day /data/warehouse --run-date 2024-01-15 --store /data/snapshots
 
-``--store`` makes the store jobs (refresh_day, refresh_all_days, annotate) work on an existing
-snapshot store instead of a new one; ``--output`` writes the returned rows.
+``--store`` makes the store jobs (refresh_day, refresh_all_days, annotate,
+catch_up_snapshots) work on an existing snapshot store instead of a new one; ``--output`` writes the returned rows.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ import datetime as dt
 import inspect
 
 from fieldops import jobs
-from fieldops.plans import annotations, export, refresh, reports
+from fieldops.plans import annotations, catch_up, changes, export, refresh, reports
 from fieldops.session import build_session
 from fieldops.sources.store import SnapshotStore
 from fieldops.sources.warehouse import load_sources, read_table
 
-STORE_JOBS = ("refresh_day", "refresh_all_days", "annotate")
+STORE_JOBS = ("refresh_day", "refresh_all_days", "annotate", "catch_up_snapshots")
 #: Jobs that only read a store: with --store, they read that one instead of building their own.
 READING_JOBS = {
     "read_current_day": lambda store, day: store.read_current_day(day),
@@ -69,6 +69,10 @@ def main(argv: list[str] | None = None) -> None:
         elif args.job == "refresh_all_days":
             refresh.refresh_all_days(sources, store, args.first, args.last, args.suffix)
             result = store.worklist()
+        elif args.job == "catch_up_snapshots":
+            feed = read_table(spark, args.source_dir, "order_changes")
+            catch_up.catch_up_snapshots(store, changes.latest_order_state(feed))
+            result = store.worklist()
         else:
             annotations.annotate(store, read_table(spark, args.source_dir, "annotations"))
             result = store.worklist()

@@ -24,7 +24,7 @@ from fieldops.operators import branches, filters, lookups, ranking
 from fieldops.operators.merge import default_annotations as default_annotations_op
 from fieldops.plans import annotations as notes
 from fieldops.plans import (
-    changes, cities, coverage, export, history, incidents, quality, refresh, reports, signals, worklist,
+    catch_up, changes, cities, coverage, export, history, incidents, quality, refresh, reports, signals, worklist,
 )
 from fieldops.session import scratch_path
 from fieldops.sources.store import SnapshotStore
@@ -492,9 +492,11 @@ def unreviewed_backlog(
 # -- streams --------------------------------------------------------------------------------
 
 
-def stream_refresh(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the order-change stream to the end of its input into a new store; return the store."""
-    store = new_store(spark)
+def streamed_store(
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None, store: SnapshotStore | None = None
+) -> SnapshotStore:
+    """A store kept by the order-change stream, run to the end of its input."""
+    store = store or new_store(spark)
     query = start_refresh_stream(
         spark, table_path(source_dir, "order_changes"), lambda: _sources(spark, source_dir), store,
         scratch_path(spark, "fieldops-refresh-stream"), LOGIN_SUFFIX,
@@ -503,7 +505,12 @@ def stream_refresh(spark: SparkSession, source_dir: str, max_files_per_trigger:
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return store.worklist()
+    return store
+
+
+def stream_refresh(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the order-change stream to the end of its input into a new store; return the store's rows."""
+    return streamed_store(spark, source_dir, max_files_per_trigger).worklist()
 
 
 def stream_annotation_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -523,3 +530,11 @@ def outdated_snapshot_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.outdated_snapshot_orders(
         stream_refresh(spark, source_dir), latest_order_state(spark, source_dir)
     )
+
+
+def catch_up_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the order-change stream, apply every edit, then bring all stored orders up to date."""
+    store = streamed_store(spark, source_dir)
+    notes.annotate(store, read_table(spark, source_dir, "annotations"))
+    catch_up.catch_up_snapshots(store, latest_order_state(spark, source_dir))
+    return store.worklist()
