@@ -9,9 +9,9 @@ Texts that agree in a sketch are candidates.  Each is compared with the least te
 never with all others there.  That joins most classes, but two similar texts may both be unlike the
 texts that lead their buckets, or share no bucket.  So an exact search follows for pairs of texts
 from different classes: runs are put in one order for all texts, rare ones first, and two similar
-texts always share one of the first runs of both (prefix filter).  Texts are first compared with the
+texts always share some of the first runs of both (prefix filter).  Texts are first compared with the
 least edited ones that share such a run, which joins large groups, and then with all still apart, unless
-signatures of their runs show that they differ too much.
+they share too few of these runs or signatures of their runs show that they differ too much.
 
 Candidates are aligned: the similarity of two texts is the number of labelled runs they have in
 common, in the same order, divided by all that they have.
@@ -42,6 +42,9 @@ SAMPLED_TEXTS = 20_000
 FREQUENT = 3
 #: So many leaders are compared with each text before all pairs still apart are.
 LEADERS = 2
+#: For so many runs that a text has, a similar one must share one more of its first runs.  Long texts
+#: that are unlike share a few by chance.
+RUNS_FOR_ONE_MORE = 50
 #: Pairs of texts that the exact search looks at together.
 PAIRS_TOGETHER = 1 << 18
 #: Bits of a text's signature.
@@ -243,12 +246,17 @@ def _in_order(owner: np.ndarray, often: np.ndarray, runs: np.ndarray) -> np.ndar
     return order
 
 
+def _least_shared(size: np.ndarray) -> np.ndarray:
+    """How many of the first runs of a text with ``size`` runs a similar text has, if it isn't smaller."""
+    return 1 + size // RUNS_FOR_ONE_MORE
+
+
 def _first_runs(keyed: DataFrame, n: int) -> DataFrame:
     """The first runs of every text, rare ones first: ``run, id, place, size``.
 
-    Texts of similarity ``SIMILARITY`` share at least that part of the runs of each, so they share one
-    of those listed here.  That holds for any order of the runs; rare ones make few candidates.  Runs
-    of a single text are left out.
+    Texts of similarity ``SIMILARITY`` share at least that part of the runs of each, so among those
+    listed here they share as many as ``_least_shared`` tells for the smaller text.  That holds for any
+    order of the runs; rare ones make few candidates.  Runs of a single text are left out.
     """
     frequent, times = _frequent_runs(keyed, n)
 
@@ -261,7 +269,7 @@ def _first_runs(keyed: DataFrame, n: int) -> DataFrame:
             runs = runs[_in_order(owner, often, runs)]
             count = np.bincount(owner, minlength=len(ids))
             place, size = np.arange(len(owner)) - (np.cumsum(count) - count)[owner], count[owner]
-            kept = place <= size - np.ceil(SIMILARITY * size - 1e-9)
+            kept = place < size - np.ceil(SIMILARITY * size - 1e-9) + _least_shared(size)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(runs[kept].view(np.int64)), pa.array(ids[owner[kept]]),
@@ -282,9 +290,10 @@ def _mixed(runs: DataFrame, column: str) -> DataFrame:
 
 
 def _pairs_of_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of ids from different classes that share a run and may be similar, by their places.
+    """Pairs of ids from different classes, once for each run that they share and by which they may be similar.
 
-    Rows come sorted by run, then class.  Behind a shared run, both texts must have enough runs left.
+    ``least`` is the number of such runs that similar texts of their sizes share.  Rows come sorted by
+    run, then class.  Behind each of these runs, both texts must have enough runs left.
     """
     names = ("run", "class", "id", "place", "size", "signature")
 
@@ -301,13 +310,17 @@ def _pairs_of_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             a = np.searchsorted(done, number, side="right")
             b = ends[0][a] + number - (done - partners)[a]
             left = np.minimum(size[a] - place[a], size[b] - place[b])
-            near = left >= SHARED_PART * (size[a] + size[b]) - 1e-9
-            a, b = a[near], b[near]
+            least = _least_shared(np.minimum(size[a], size[b]))
+            near = left + least - 1 >= SHARED_PART * (size[a] + size[b]) - 1e-9
+            a, b, least = a[near], b[near], least[near]
             # Similar texts differ in few runs, and so in few bits.
             near = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= (1 - 2 * SHARED_PART) * (size[a] + size[b]) + 1e-9
             if near.any():
                 a, b = ids[a[near]], ids[b[near]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(least[near].astype(np.int32))],
+                    names=["a", "b", "least"],
+                )
 
     waiting: list[list[np.ndarray]] = []
     for batch in batches:
@@ -356,7 +369,9 @@ def _pairs_with_leaders(runs: DataFrame) -> DataFrame:
 
 def _all_pairs(runs: DataFrame) -> DataFrame:
     """All pairs of ids (``a, b``) from different classes that may be similar."""
-    return runs.sortWithinPartitions("run", "class").mapInArrow(_pairs_of_classes, "a long, b long").distinct()
+    found = runs.sortWithinPartitions("run", "class").mapInArrow(_pairs_of_classes, "a long, b long, least int")
+    shared = found.groupBy("a", "b", "least").agg(F.count(F.lit(1)).alias("n"))
+    return shared.where("n >= least").select("a", "b")
 
 
 def _with_keys(pairs: DataFrame, names: DataFrame) -> DataFrame:

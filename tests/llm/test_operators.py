@@ -195,6 +195,26 @@ def test_near_duplicates_are_found_among_unlike_texts_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == {i: i - i % 2 for i in range(800)}
 
 
+def test_long_texts_that_share_a_few_runs_by_chance_are_not_compared(spark):
+    """Of texts with 3,000 runs, similar ones share at least 61 of their first runs."""
+    rows = []
+    for a, shared in ((1, 5), (3, 60), (5, 61)):
+        rows += [(100 * a + k, i, k, 3_000, i, [0] * 8) for i in (a, a + 1) for k in range(shared)]
+    runs = spark.createDataFrame(rows, "run long, id long, place int, size int, class long, signature array<long>")
+    assert near_duplicates._all_pairs(runs.repartition("run")).collect() == [(5, 6)]
+
+
+def test_near_duplicates_of_long_texts_share_enough_of_their_first_runs(spark):
+    """A copy with every 50th word changed (similarity 0.82) is found, whatever runs come first."""
+    rng = np.random.default_rng(8)
+    texts = []
+    for _ in range(10):
+        words = [f"w{n}" for n in rng.integers(0, 400, 3_000)]
+        texts += [" ".join(words), " ".join("changed" if k % 50 == 25 else w for k, w in enumerate(words))]
+    got = near_duplicates.near_duplicate_classes(_documents(spark, [(i, t, "a") for i, t in enumerate(texts)]))
+    assert {r.doc_id: r.class_id for r in got.collect()} == {i: i - i % 2 for i in range(20)}
+
+
 def test_a_copy_without_its_first_fifth_is_similar():
     for n in range(5, 200, 5):
         runs = np.arange(n, dtype=np.uint64)
