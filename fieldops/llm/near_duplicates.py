@@ -49,7 +49,8 @@ RUNS_FOR_ONE_MORE = 50
 PAIRS_TOGETHER = 1 << 18
 #: Bits of a text's signature.
 BITS = 512
-#: So many keys of texts are sent to all tasks that read the documents.
+#: So many keys of texts are sent to all tasks that read the documents.  For more, as many numbers
+#: are sent whose bits mark the keys.
 KEYS_TO_SEND = 200_000
 #: Members of a bucket's comparison that one task reads along with a copy of the least text.
 MEMBERS_TOGETHER = 1_000
@@ -381,18 +382,22 @@ def _with_keys(pairs: DataFrame, names: DataFrame) -> DataFrame:
     return pairs.select("a", "b")
 
 
-def _texts_of(pairs: DataFrame, keyed: DataFrame, distinct: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """``key, text`` of the texts in ``pairs`` that are not in ``known``.
+def _texts_of(pairs: DataFrame, keyed: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``key, text`` of the texts in ``pairs``.
 
-    Of several copies, the row with the least id is read.  A few keys are sent to the documents, so
-    that these are not shuffled for them.
+    Of several copies, the row with the least id is read.  The keys are sent to the documents, so that
+    these are not shuffled for them.  Of very many keys only marks are sent; the few other documents
+    that have the same marks are then shuffled along with those asked for.
     """
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
-    if known is not None:
-        wanted = wanted.join(known.select("key").hint("merge"), "key", "left_anti")
     chosen = distinct.join(wanted.hint("merge"), "key").select(F.xxhash64("key", "first_id").alias("_row")).checkpoint()
-    chosen = F.broadcast(chosen) if chosen.count() <= KEYS_TO_SEND else chosen.hint("merge")
-    return keyed.join(chosen, F.xxhash64("key", "doc_id") == F.col("_row"), "left_semi").select("key", "text")
+    rows = keyed.select("key", "text", F.xxhash64("key", "doc_id").alias("_row"))
+    if chosen.count() <= KEYS_TO_SEND:
+        return rows.join(F.broadcast(chosen), "_row", "left_semi").select("key", "text")
+    number, bit = F.pmod("_row", F.lit(KEYS_TO_SEND)), F.expr("shiftleft(1L, cast(shiftrightunsigned(_row, 58) AS int))")
+    marks = chosen.groupBy(number.alias("_number")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(marks), (number == F.col("_number")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    return marked.join(chosen.hint("merge"), "_row", "left_semi").select("key", "text")
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
@@ -433,13 +438,10 @@ def _classes(documents: DataFrame) -> DataFrame:
     first_runs = _first_runs(keyed, names.count()).checkpoint()
     led = _with_keys(_pairs_with_leaders(first_runs), names).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = agreeing.select("a", "b").union(led).distinct().checkpoint()
-    # The texts to compare are kept, as the second comparison reads many of them again.
-    texts = _texts_of(pairs, keyed, distinct).checkpoint()
-    links = _verified(pairs, texts).checkpoint()
+    links = _verified(pairs, _texts_of(pairs, keyed, distinct)).checkpoint()
     apart = _all_pairs(_runs_of_classes(first_runs, names, connected_components(links)))
     pairs = _with_keys(apart, names).checkpoint()
-    texts = texts.union(_texts_of(pairs, keyed, distinct, texts).checkpoint())
-    classes = connected_components(links.union(_verified(pairs, texts)))
+    classes = connected_components(links.union(_verified(pairs, _texts_of(pairs, keyed, distinct))))
 
     rows = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     rows = rows.join(classes.hint("merge"), rows["key"] == classes["id"], "left").select(

@@ -215,6 +215,12 @@ def test_near_duplicates_of_long_texts_share_enough_of_their_first_runs(spark):
     assert {r.doc_id: r.class_id for r in got.collect()} == {i: i - i % 2 for i in range(20)}
 
 
+def test_texts_are_found_by_marks_of_their_keys(spark, documents, monkeypatch):
+    expected = near_duplicates.near_duplicate_classes(documents).collect()
+    monkeypatch.setattr(near_duplicates, "KEYS_TO_SEND", 1)
+    assert Counter(near_duplicates.near_duplicate_classes(documents).collect()) == Counter(expected)
+
+
 def test_a_copy_without_its_first_fifth_is_similar():
     for n in range(5, 200, 5):
         runs = np.arange(n, dtype=np.uint64)
