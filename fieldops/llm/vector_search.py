@@ -12,14 +12,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors in a shard, and queries in a block: the sizes of what one task holds.
 SHARD_ROWS = 16_384
-QUERY_ROWS = 512
-_SLICE = 2_048
+QUERY_ROWS = 1_024
+#: Blocks of queries that a task compares with its shards.
+BLOCKS_TOGETHER = 32
+_SLICE = 4_096
 
 
 def quantise(embedding: Column, scale: int = 256) -> Column:
@@ -30,11 +33,10 @@ def quantise(embedding: Column, scale: int = 256) -> Column:
     return F.when(usable, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Rows of equal width; a vector that is shorter counts as having zeros there."""
     out = np.zeros((len(vectors), width), dtype=np.int64)
-    for row, v in zip(out, vectors):
-        row[: len(v)] = v
+    out[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return out
 
 
@@ -44,12 +46,13 @@ def best_in_shard(
     """The ``k`` best ``(query_id, vec_id, score)`` of each query among ``vectors``.
 
     Ties go to the smaller id.  A query is not its own partner.  All numbers are whole.  They are counted
-    as doubles, which is faster, if all scores are exact that way.
+    as floats or doubles, which is faster, if all scores are exact that way.
     """
     most = float(np.abs(queries.astype(float)).max(axis=0, initial=0) @ np.abs(vectors.astype(float)).max(axis=0, initial=0))
     slack = 0.0
     if most < 2**53:
-        queries, vectors = queries.astype(float), vectors.astype(float)
+        exact = np.float32 if most < 2**24 else np.float64
+        queries, vectors = queries.astype(exact), vectors.astype(exact)
     else:
         slack = most / 2**50  # bounds are still compared as doubles
     order = np.argsort(ids, kind="stable")
@@ -60,7 +63,7 @@ def best_in_shard(
     queries, vectors, bounds = queries[:, by_weight], vectors[:, by_weight], bounds[:, by_weight]
     rest = np.concatenate([np.cumsum(bounds[:, ::-1], axis=1)[:, ::-1], np.zeros((len(queries), 1), bounds.dtype)], axis=1)
     best: list[list[tuple[float, int]]] = [[] for _ in queries]
-    least = np.full(len(queries), -np.inf)
+    least = np.full(len(queries), -np.inf, dtype=float if slack else queries.dtype)
     for first in range(0, len(ids), _SLICE):
         part, part_ids = vectors[first : first + _SLICE], ids[first : first + _SLICE]
         # Non-essential dimensions: what they can add at most is under half of the score to beat.
@@ -70,8 +73,12 @@ def best_in_shard(
         partial = queries[:, :split] @ part[:, :split].T
         for q, i in _rows(partial + rest[:, split : split + 1] >= least[:, None]):
             scores = partial[q, i] + part[i, split:] @ queries[q, split:]
-            other = part_ids[i] != query_ids[q]
-            found = [(-s, int(v)) for s, v in zip(scores[other], part_ids[i][other]) if s >= least[q]]
+            near = (part_ids[i] != query_ids[q]) & (scores >= least[q])
+            scores, partners = scores[near], part_ids[i][near]
+            if len(scores) > k:  # the best of this part, with all that tie with the last of them
+                near = scores >= np.partition(scores, -k)[-k]
+                scores, partners = scores[near], partners[near]
+            found = [(-s, int(v)) for s, v in zip(scores, partners)]
             best[q] = sorted(best[q] + found)[:k]
             if len(best[q]) == k:
                 least[q] = -best[q][-1][0] - slack
@@ -88,34 +95,35 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables hold ``vec_id`` and ``vector`` (whole numbers).  Rows with a null id or vector take
     no part.  Ties go to the smaller ``vec_id``; a query never finds its own id, and repeated rows
-    count once.  With fewer than ``k`` partners, all are returned.  Queries are sent to the shards
-    in blocks: each pair of a block and a shard is one piece of work, of the same size however
-    large the tables are.
+    count once.  With fewer than ``k`` partners, all are returned.  Every block of queries meets every
+    shard, and each such pair is one piece of work, of the same size however large the tables are.  Tasks
+    read both from the shuffled tables, so no copies of the queries are made for the shards.
     """
-    def packed(df: DataFrame, rows: int) -> tuple[DataFrame, int]:
+    def packed(df: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:
         usable = df.where("vec_id IS NOT NULL AND vector IS NOT NULL").select("vec_id", "vector").distinct()
         blocks = max(1, -(-usable.count() // rows))
         dealt = usable.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-        return dealt.agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows")), blocks
-
-    shards, n_shards = packed(vectors, SHARD_ROWS)
-    blocks, _ = packed(queries, QUERY_ROWS)
-    # Every shard meets every block of queries.
-    sent = blocks.select(F.col("rows").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("block"))
-    work = shards.withColumn("block", F.col("block").cast("int")).join(sent, "block")
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for rows, asked in zip(frame["rows"], frame["queries"]):
-                there, wanted = pd.DataFrame(list(rows)), pd.DataFrame(list(asked))
-                width = max(map(len, [*there["vector"], *wanted["vector"]]))
+        return dealt.agg(F.collect_list(F.struct("vec_id", "vector")).alias(name)).select(name), blocks
+
+    shards, _ = packed(vectors, SHARD_ROWS, "rows")
+    blocks, n_blocks = packed(queries, QUERY_ROWS, "queries")
+    work = shards.hint("shuffle_replicate_nl").crossJoin(blocks.coalesce(-(-n_blocks // BLOCKS_TOGETHER)))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, asked in zip(batch.column("rows"), batch.column("queries")):
+                there, wanted = rows.values, asked.values
+                width = max(pc.max(pc.list_value_length(part.field("vector"))).as_py() for part in (there, wanted))
                 found = best_in_shard(
-                    _matrix(wanted["vector"], width), wanted["vec_id"].to_numpy(),
-                    _matrix(there["vector"], width), there["vec_id"].to_numpy(), k,
+                    _matrix(wanted.field("vector"), width), wanted.field("vec_id").to_numpy(),
+                    _matrix(there.field("vector"), width), there.field("vec_id").to_numpy(), k,
                 )
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+                if found:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column, pa.int64()) for column in zip(*found)], names=["query_id", "vec_id", "score"]
+                    )
 
-    found = work.select("rows", "queries").mapInPandas(search, "query_id long, vec_id long, score long")
+    found = work.mapInArrow(search, "query_id long, vec_id long, score long")
     # At most k rows for each query and shard.
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

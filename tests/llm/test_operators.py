@@ -318,6 +318,23 @@ def test_vector_search_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_vector_search_sends_no_queries_through_the_driver(spark, monkeypatch, capsys):
+    """With many shards, copies of the queries for each of them would fill the driver's memory."""
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 20)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 2)
+    rng = np.random.default_rng(9)
+    vectors = rng.integers(-9, 9, (300, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    found = vector_search.top_k(table, table.where("vec_id % 50 = 0"))
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in found.collect()}
+    for q in range(0, 300, 50):
+        best = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:5]
+        assert [got[q, rank] for rank in range(1, 6)] == [(i, -s) for s, i in best]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and "Generate" not in plan
+
+
 def test_large_components_give_exact_scores():
     vectors = np.array([[3_000_001, 2_999_999], [2_999_999, 3_000_001], [3_000_001, 3_000_000], [5, 7]]) * 100
     ids = np.arange(4)
