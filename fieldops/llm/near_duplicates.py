@@ -10,9 +10,15 @@ never with all others there.  That joins most classes, but two similar texts may
 texts that lead their buckets, or share no bucket.  So an exact search follows for pairs of texts
 from different classes: runs are put in one order for all texts, rare ones first, and two similar
 texts always share some of the first runs of both (prefix filter).  Texts are first compared with the
-least edited ones that share such a run, which joins large groups, and then with all still apart, unless
+least edited ones that share such a run, which joins large groups.  That is done again for texts of classes
+still apart, so that few pairs are left of a large group.  Then all texts still apart are compared, unless
 they share too few of these runs or signatures of their runs show that they differ too much.
 
+A signature of fixed size says little about a long text, so the exact search reads long texts in
+parts.  A run's hash alone tells its part, so equal runs of two texts fall into parts of the same
+number.  If two texts are similar, then so are their parts of at least one number: were all of them
+too unlike, the texts would be.
+
 Candidates are aligned: the similarity of two texts is the number of labelled runs they have in
 common, in the same order, divided by all that they have.
 """
@@ -45,9 +51,11 @@ LEADERS = 2
 #: For so many runs that a text has, a similar one must share one more of its first runs.  Long texts
 #: that are unlike share a few by chance.
 RUNS_FOR_ONE_MORE = 50
+#: A part of a text has about half so many runs to so many.
+RUNS_IN_PART = 256
 #: Pairs of texts that the exact search looks at together.
 PAIRS_TOGETHER = 1 << 18
-#: Bits of a text's signature.
+#: Bits of a part's signature.
 BITS = 512
 #: So many keys of texts are sent to all tasks that read the documents.  For more, as many numbers
 #: are sent whose bits mark the keys.
@@ -98,12 +106,44 @@ def labelled_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return owner, mix64(runs + label * np.uint64(0xD1342543DE82EF95))
 
 
+def parts(owner: np.ndarray, runs: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """Deal the runs of ``n`` texts to parts: the number of parts of each text, and part, place in ``runs`` and hash of every run.
+
+    Parts are numbered through all texts.  Texts are halved as often as their size asks for.  A similar
+    text that is smaller may be halved once less; where that can be, a text has the parts of both ways.
+    Runs of texts halved differently never have equal hashes.
+    """
+    size = np.bincount(owner, minlength=n)
+    limits = RUNS_IN_PART << np.arange(32)
+    halved = np.searchsorted(limits, size)
+    less = np.searchsorted(limits, np.ceil(SIMILARITY * size - 1e-9))
+    count = (1 << halved) + np.where(less < halved, 1 << less, 0)
+    first = np.cumsum(count) - count
+    again = np.flatnonzero((less < halved)[owner])
+    times = np.append(halved[owner], less[owner[again]])
+    start = np.append(first[owner], (first + (1 << halved))[owner[again]])
+    place = np.append(np.arange(len(runs)), again)
+    runs = runs[place]
+    part = start + ((runs >> np.uint64(32)).astype(np.int64) & ((1 << times) - 1))
+    return count, part, place, np.where(times > 0, mix64(runs + times.astype(np.uint64)), runs)
+
+
+def part_ids(ids: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An id for each part of the texts with these ids, and its number in its text.  The first has the text's."""
+    number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    own = np.repeat(ids, count).view(np.uint64)
+    return np.where(number > 0, mix64(own + mix64(number.astype(np.uint64))), own).view(np.int64), number
+
+
 def signatures(owner: np.ndarray, runs: np.ndarray, n: int) -> np.ndarray:
-    """One row of ``BITS`` bits, as 64-bit numbers, for each of ``n`` texts.
+    """One row of ``BITS`` bits, as 64-bit numbers, for each of ``n`` parts.
 
-    A bit tells whether an odd number of the text's runs fall on it.  Two texts differ in at least as
+    A bit tells whether an odd number of the part's runs fall on it.  Two parts differ in at least as
     many runs as their signatures differ in bits.
     """
+    # Small numbers are sorted much faster.
+    order = np.argsort(owner.astype(np.uint16) if n < 1 << 16 else owner, kind="stable")
+    owner, runs = owner[order], runs[order]
     out = np.empty((n, BITS // 64), dtype=np.uint64)
     for first in range(0, n, 1_000):
         last = min(n, first + 1_000)
@@ -242,7 +282,7 @@ def _in_order(owner: np.ndarray, often: np.ndarray, runs: np.ndarray) -> np.ndar
     # One number for each run is sorted much faster than three; only where it ties, all three are.
     one = (owner.astype(np.uint64) << np.uint64(48)) | (often.astype(np.uint64) << np.uint64(33)) | (runs >> np.uint64(31))
     order = np.argsort(one)
-    if owner[-1] >> 16 or np.any(one[order[1:]] == one[order[:-1]]):
+    if owner.max() >> 16 or np.any(one[order[1:]] == one[order[:-1]]):
         return np.lexsort((runs, often, owner))
     return order
 
@@ -253,11 +293,12 @@ def _least_shared(size: np.ndarray) -> np.ndarray:
 
 
 def _first_runs(keyed: DataFrame, n: int) -> DataFrame:
-    """The first runs of every text, rare ones first: ``run, id, place, size``.
+    """The first runs of every part of a text, rare ones first: ``run, id, part, place, size``.
 
-    Texts of similarity ``SIMILARITY`` share at least that part of the runs of each, so among those
-    listed here they share as many as ``_least_shared`` tells for the smaller text.  That holds for any
-    order of the runs; rare ones make few candidates.  Runs of a single text are left out.
+    ``id`` is that of the part, and ``part`` its number in the text.  Parts of similarity ``SIMILARITY``
+    share at least that share of the runs of each, so among those listed here they share as many as
+    ``_least_shared`` tells for the smaller part.  That holds for any order of the runs; rare ones make
+    few candidates.  Runs of a single text are left out.
     """
     frequent, times = _frequent_runs(keyed, n)
 
@@ -267,19 +308,22 @@ def _first_runs(keyed: DataFrame, n: int) -> DataFrame:
             if len(frequent):
                 at = np.minimum(np.searchsorted(frequent, runs), len(frequent) - 1)
                 often = np.where(frequent[at] == runs, times[at], 0)
-            runs = runs[_in_order(owner, often, runs)]
+            parts_of_text, part, at, runs = parts(owner, runs, len(ids))
+            order = _in_order(part, often[at], runs)
+            owner, runs = part[order], runs[order]
+            ids, number = part_ids(ids, parts_of_text)
             count = np.bincount(owner, minlength=len(ids))
             place, size = np.arange(len(owner)) - (np.cumsum(count) - count)[owner], count[owner]
             kept = place < size - np.ceil(SIMILARITY * size - 1e-9) + _least_shared(size)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(runs[kept].view(np.int64)), pa.array(ids[owner[kept]]),
+                    pa.array(runs[kept].view(np.int64)), pa.array(ids[owner[kept]]), pa.array(number[owner[kept]].astype(np.int32)),
                     pa.array(place[kept].astype(np.int32)), pa.array(size[kept].astype(np.int32)),
                 ],
-                names=["run", "id", "place", "size"],
+                names=["run", "id", "part", "place", "size"],
             )
 
-    found = keyed.select("id", "text").mapInArrow(first, "run long, id long, place int, size int")
+    found = keyed.select("id", "text").mapInArrow(first, "run long, id long, part int, place int, size int")
     return _mixed(found, "id").dropDuplicates(["run", "id"])
 
 
@@ -328,7 +372,8 @@ def _pairs_of_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         if not batch.num_rows:
             continue
         rows = [batch.column(name).to_numpy() for name in names[:-1]]
-        rows.append(batch.column("signature").flatten().to_numpy().reshape(batch.num_rows, -1))
+        # Bits are counted right only in unsigned numbers.
+        rows.append(batch.column("signature").flatten().to_numpy().view(np.uint64).reshape(batch.num_rows, -1))
         # The last run of a batch may go on in the next one.
         cut = int(np.searchsorted(rows[0], rows[0][-1]))
         if waiting and (cut or waiting[-1][0][-1] != rows[0][0]):
@@ -351,16 +396,17 @@ def _runs_of_classes(first_runs: DataFrame, names: DataFrame, classes: DataFrame
 
 
 def _pairs_with_leaders(runs: DataFrame) -> DataFrame:
-    """Pairs of ids (``a, b``): each text with the least edited of those that share its first runs.
+    """Pairs of ids (``a, b``) from different classes: each text with the least edited of those that share its first runs.
 
     Runs that only one text of a family has are rare, so they stand first there.  The text with the
-    fewest runs before a shared one is nearest to what the family has in common.
+    fewest runs before a shared one is nearest to what the family has in common.  The first part of a
+    text stands for all of it.
     """
-    leader = F.min(F.struct("place", F.xxhash64("id").alias("order"), "id", "size")).over(Window.partitionBy("run"))
+    leader = F.min(F.struct("place", F.xxhash64("id").alias("order"), "id", "size", "class")).over(Window.partitionBy("run"))
     # Behind a shared run, both texts must have enough runs left.
     left = F.least(F.col("size") - F.col("place"), F.col("leader.size") - F.col("leader.place"))
     near = left >= SHARED_PART * (F.col("size") + F.col("leader.size")) - 1e-9
-    led = runs.withColumn("leader", leader).where("id <> leader.id").where(near).groupBy("id", F.col("leader.id").alias("other")).agg(
+    led = runs.where("part = 0").withColumn("leader", leader).where("class <> leader.class").where(near).groupBy("id", F.col("leader.id").alias("other")).agg(
         F.min("leader.place").alias("place")
     )
     first = F.slice(F.sort_array(F.collect_list(F.struct("place", F.xxhash64("other").alias("order"), "other"))), 1, LEADERS)
@@ -376,10 +422,11 @@ def _all_pairs(runs: DataFrame) -> DataFrame:
 
 
 def _with_keys(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    """The keys of the texts whose parts are paired."""
     for end in ("a", "b"):
         name = names.select(F.col("id").alias(end), F.col("key").alias(f"_{end}"))
         pairs = pairs.join(name.hint("merge"), end).drop(end).withColumnRenamed(f"_{end}", end)
-    return pairs.select("a", "b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _texts_of(pairs: DataFrame, keyed: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -418,27 +465,36 @@ def _classes(documents: DataFrame) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = labelled_runs(Texts(part.column("text")))
-            lists = [
-                pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.view(np.int64).ravel())
-                for rows in (sketches(*found, part.num_rows), signatures(*found, part.num_rows))
-            ]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("key"), *lists], names=["doc_id", "key", "sketches", "signature"])
-
-    schema = "doc_id long, key string, sketches array<long>, signature array<long>"
-    sketched = keyed.select("doc_id", "key", "text").mapInArrow(sketch, schema).checkpoint()
+            owner, runs = labelled_runs(Texts(part.column("text")))
+            count, part_of_run, _, runs_of_parts = parts(owner, runs, part.num_rows)
+            ends = np.append(0, np.cumsum(count))
+            columns = (
+                (np.arange(part.num_rows + 1) * SKETCHES, sketches(owner, runs, part.num_rows)),
+                (ends, part_ids(part.column("id").to_numpy(), count)[0]),
+                (ends * (BITS // 64), signatures(part_of_run, runs_of_parts, int(ends[-1]))),
+            )
+            lists = [pa.ListArray.from_arrays(at.astype(np.int32), rows.view(np.int64).ravel()) for at, rows in columns]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("key"), *lists], names=["doc_id", "key", "sketches", "parts", "signatures"])
+
+    schema = "doc_id long, key string, sketches array<long>, parts array<long>, signatures array<long>"
+    sketched = keyed.select("doc_id", "key", "id", "text").mapInArrow(sketch, schema).checkpoint()
     # Equal texts are taken together before anything else; one row stands for them.
-    distinct = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("sketches").alias("sketches"), F.first("signature").alias("signature"))
+    of_text = [F.first(name).alias(name) for name in ("sketches", "parts", "signatures")]
+    distinct = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), *of_text)
     buckets = distinct.select("key", F.explode("sketches").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("key").alias("a"), F.max("key").alias("_last")).where("a <> _last")
     agreeing = buckets.join(shared.hint("merge"), "bucket").where("key <> a").groupBy(F.col("key").alias("b")).agg(F.min("a").alias("a"))
 
     # Large groups are joined by comparing with leaders first; then all pairs still apart are tried.
-    names = distinct.select(F.xxhash64("key").alias("id"), "key", "signature").checkpoint()
-    first_runs = _first_runs(keyed, names.count()).checkpoint()
-    led = _with_keys(_pairs_with_leaders(first_runs), names).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    signature = F.slice("signatures", F.col("part") * (BITS // 64) + 1, BITS // 64).alias("signature")
+    names = distinct.select("key", "signatures", F.posexplode("parts").alias("part", "id")).select("id", "part", "key", signature).checkpoint()
+    first_runs = _first_runs(keyed, names.where("part = 0").count()).checkpoint()
+    led = _with_keys(_pairs_with_leaders(first_runs.withColumn("class", F.col("id"))), names)
     pairs = agreeing.select("a", "b").union(led).distinct().checkpoint()
     links = _verified(pairs, _texts_of(pairs, keyed, distinct)).checkpoint()
+    runs = _runs_of_classes(first_runs, names, connected_components(links))
+    pairs = _with_keys(_pairs_with_leaders(runs), names).checkpoint()
+    links = links.union(_verified(pairs, _texts_of(pairs, keyed, distinct))).checkpoint()
     apart = _all_pairs(_runs_of_classes(first_runs, names, connected_components(links)))
     pairs = _with_keys(apart, names).checkpoint()
     classes = connected_components(links.union(_verified(pairs, _texts_of(pairs, keyed, distinct))))

@@ -204,6 +204,35 @@ def test_long_texts_that_share_a_few_runs_by_chance_are_not_compared(spark):
     assert near_duplicates._all_pairs(runs.repartition("run")).collect() == [(5, 6)]
 
 
+def test_signatures_that_differ_in_a_sign_bit_are_near(spark):
+    """Two bits differ, one of them the highest of its number."""
+    rows = [(k, i, k, 40, i, [bits] + [0] * 7) for i, bits in ((1, 0), (2, 1 - 2**63)) for k in range(8)]
+    runs = spark.createDataFrame(rows, "run long, id long, place int, size int, class long, signature array<long>")
+    assert near_duplicates._all_pairs(runs.repartition("run")).collect() == [(1, 2)]
+
+
+def test_parts_of_long_texts_tell_similar_from_unlike():
+    rng = np.random.default_rng(3)
+    for size in (200, 257, 300, 513, 640, 5_000):
+        for kept, similar in ((0.8, True), (0.5, False)):
+            whole = rng.integers(0, 2**64, size, dtype=np.uint64)
+            # The smaller text has no runs of its own, so this is the similarity.
+            runs = np.append(whole, whole[: int(np.ceil(kept * size))])
+            owner = np.repeat([0, 1], [size, len(runs) - size])
+            count, part, _, hashes = near_duplicates.parts(owner, runs, 2)
+            bits = near_duplicates.signatures(part, hashes, int(count.sum()))
+            found = [hashes[part == k] for k in range(count.sum())]
+            near = []
+            for a in range(count[0]):
+                for b in range(count[0], count.sum()):
+                    shared, both = len(np.intersect1d(found[a], found[b])), len(found[a]) + len(found[b])
+                    if shared:
+                        allowed = (1 - 2 * near_duplicates.SHARED_PART) * both + 1e-9
+                        near.append(np.bitwise_count(bits[a] ^ bits[b]).sum() <= allowed)
+                        assert near[-1] or shared < near_duplicates.SHARED_PART * both
+            assert any(near) == similar
+
+
 def test_near_duplicates_of_long_texts_share_enough_of_their_first_runs(spark):
     """A copy with every 50th word changed (similarity 0.82) is found, whatever runs come first."""
     rng = np.random.default_rng(8)
